@@ -18,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerflow.functions.columns import chunk_of
-from ledgerflow.operators.prefix import DEFAULT_CHUNK
+from ledgerflow.operators.prefix import DEFAULT_CHUNK, resolve_chunk
 
 _K, _CHUNK, _SIDE, _VER = "_k", "_chunk", "_side", "_ver"
 
 
 def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_key: Column, version: Column,
                 order: str = "seq", latest: str = "latest", first: str = "first_version",
-                chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Add ``latest`` and ``first`` (both of the type of ``version``) to ``facts``.
 
     ``latest`` is ``version`` of the changelog row with ``log_key`` equal to
@@ -36,6 +36,7 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     ``order`` values the changelog row counts as earlier.
     """
     fact_cols = facts.columns
+    chunk = resolve_chunk(facts, chunk, order)
     f = facts.withColumn(_K, fact_key)
     keyed = f.where(F.col(_K).isNotNull()).withColumn(_CHUNK, chunk_of(order, chunk)).withColumn(_SIDE, F.lit(1))
     log = (changelog.withColumn(_K, log_key).where(F.col(_K).isNotNull())

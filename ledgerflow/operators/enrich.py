@@ -39,14 +39,14 @@ def _rows(df: DataFrame, version: str, status: Column | str) -> DataFrame:
 
 
 def lookup(transactions: DataFrame, customers: DataFrame, fact_key: Column | None = None,
-           customer_key: str = "customer_id", chunk: int = DEFAULT_CHUNK) -> DataFrame:
+           customer_key: str = "customer_id", chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Transactions with ``latest`` and ``first_version`` customer structs."""
     key = F.col("customer_id") if fact_key is None else fact_key
     return asof_latest(transactions, customers, key, F.col(customer_key), customer_version(), chunk=chunk)
 
 
 def enrich(transactions: DataFrame, customers: DataFrame, fact_key: Column | None = None,
-           chunk: int = DEFAULT_CHUNK) -> DataFrame:
+           chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """One row per transaction with the latest earlier customer version, or
     nulls and status 'missing'.  Customer versions produce no rows."""
     looked = lookup(transactions, customers, fact_key, chunk=chunk)
@@ -61,7 +61,7 @@ def split_missing(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def enrich_buffered(transactions: DataFrame, customers: DataFrame, keep: str = "last",
                     emit_unmatched: bool = True, fact_key: Column | None = None,
-                    chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                    chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Enrichment that replays held misses once the key's first version arrives."""
     if keep not in ("last", "all"):
         raise ValueError("keep is 'last' or 'all'")

@@ -21,13 +21,43 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerflow.functions.columns import chunk_of
 
-# Width of a chunk in units of the order column.  ``seq`` counts messages, so
-# a chunk holds at most this many distinct messages of one key.
-DEFAULT_CHUNK = 1 << 20
+# Target number of rows per chunk: large enough that the per-chunk summary
+# is small next to the data, small enough that one chunk of one key fits a
+# task comfortably.
+ROWS_PER_CHUNK = 1 << 20
+
+# ``None`` as a chunk width means: size it from the data (``plan_chunk``).
+DEFAULT_CHUNK = None
 
 _CHUNK = "_chunk"
 
 
+def plan_chunk(df: DataFrame, order: str = "seq", rows_per_chunk: int = ROWS_PER_CHUNK,
+               min_chunks: int = 1) -> int:
+    """Chunk width (in units of ``order``) giving about ``rows_per_chunk``
+    rows per chunk, and at least ``min_chunks`` chunks.
+
+    One aggregate over the order column (three numbers come back).  The
+    order column is a global arrival counter, so its density does not depend
+    on keys: a chunk holds about that many rows in total, of any keys.
+    """
+    row = df.select(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
+    if row is None or row["n"] == 0:
+        return 1
+    span = int(row["hi"]) - int(row["lo"]) + 1
+    chunks = max(min_chunks, -(-int(row["n"]) // rows_per_chunk))
+    return max(1, -(-span // chunks))
+
+
+def resolve_chunk(df: DataFrame, chunk: int | None, order: str = "seq", keyed: bool = True) -> int:
+    """``chunk`` if given, else a width planned from ``df``.  Global scans get
+    at least two chunks per core so that they run in parallel."""
+    if chunk is not None:
+        return chunk
+    min_chunks = 1 if keyed else 2 * df.sparkSession.sparkContext.defaultParallelism
+    return plan_chunk(df, order, min_chunks=min_chunks)
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``how`` is 'sum' or 'max' of ``value``, over the
@@ -56,7 +86,7 @@ def _combine(how: str, carry: Column, within: Column) -> Column:
 
 
 def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tuple = (), order: str = "seq",
-                       chunk: int = DEFAULT_CHUNK, dedupe: bool = True) -> DataFrame:
+                       chunk: int | None = DEFAULT_CHUNK, dedupe: bool = True) -> DataFrame:
     """Add one column per ``Running`` spec, computed in ``order`` within ``keys``.
 
     ``order`` must be non-null and, after de-duplication, unique within a
@@ -69,6 +99,7 @@ def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tu
     rows = df
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
+    chunk = resolve_chunk(rows, chunk, order, keyed=bool(keys))
     rows = rows.withColumn(_CHUNK, chunk_of(order, chunk))
     for i, spec in enumerate(specs):
         rows = rows.withColumn(f"_v{i}", spec.value)
@@ -93,19 +124,19 @@ def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tu
 
 
 def running_count(df: DataFrame, keys: list[str], order: str = "seq", name: str = "running_count",
-                  chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                  chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """1, 2, 3, ... per key in ``order``; one row per distinct ``order`` value."""
     return running_aggregates(df, [count_so_far(name)], keys, order, chunk)
 
 
 def prior_max(df: DataFrame, value: str, name: str = "prior_max", keys: list[str] | tuple = (),
-              order: str = "seq", chunk: int = DEFAULT_CHUNK) -> DataFrame:
+              order: str = "seq", chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Greatest ``value`` among the earlier rows (null for the first row)."""
     return running_aggregates(df, [Running(name, "max", F.col(value), inclusive=False)], keys, order, chunk)
 
 
 def neighbours(df: DataFrame, keys: list[str], payload: list[str], order: str = "seq",
-               chunk: int = DEFAULT_CHUNK) -> DataFrame:
+               chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Add ``prev`` (struct of ``payload`` of the previous row of the key) and
     ``next_order`` (the ``order`` of the next row of the key), chunk by chunk.
 
@@ -116,6 +147,7 @@ def neighbours(df: DataFrame, keys: list[str], payload: list[str], order: str =
     rows = df
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
+    chunk = resolve_chunk(rows, chunk, order)
     rows = (rows.withColumn(_CHUNK, chunk_of(order, chunk))
             .withColumn("_row", F.struct(*[F.col(c) for c in payload]))
             .repartition(*part)

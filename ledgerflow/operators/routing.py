@@ -33,7 +33,7 @@ def sides(df: DataFrame, type_col: str = "type", name: str = "side") -> DataFram
 
 
 def running_share(df: DataFrame, side: str = "side", order: str = "seq", labels: tuple = ("credits", "debits"),
-                  chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                  chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """For each row, ``100.0 * rows so far on its side / rows so far``.
 
     Global over the whole input, in ``order``, the row itself included, one

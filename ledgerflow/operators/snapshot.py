@@ -40,7 +40,7 @@ def prefer_source(primary: DataFrame, fallback: DataFrame, key: str = "customer_
 
 
 def version_history(changelog: DataFrame, fields: list[str], key: str = "customer_id", order: str = "seq",
-                    chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                    chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Each version with the arrival range during which it was current.
 
     ``valid_to_seq`` is the next version's ``order`` (null for the current

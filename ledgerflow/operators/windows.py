@@ -44,7 +44,7 @@ def window_counts(df: DataFrame, time: str = "event_time", keys: list[str] | tup
 
 
 def tag_late(df: DataFrame, time: str = "event_time", delay_ms: int = DEFAULT_DELAY_MS, order: str = "seq",
-             chunk: int = DEFAULT_CHUNK) -> DataFrame:
+             chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Mark rows behind the event time already seen, under two policies.
 
     ``prior_max`` is the greatest time among earlier rows; ``late_per_event``
@@ -60,7 +60,7 @@ def tag_late(df: DataFrame, time: str = "event_time", delay_ms: int = DEFAULT_DE
 
 
 def mark_dropped(df: DataFrame, time: str = "event_time", delay_ms: int = DEFAULT_DELAY_MS, order: str = "seq",
-                 size: str = WEEK, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                 size: str = WEEK, chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Mark the rows a windowed count drops because their window had closed.
 
     Adds ``window_start``, ``window_end``, ``watermark`` (greatest earlier
@@ -83,7 +83,7 @@ def closed(counts: DataFrame, source: DataFrame, time: str = "event_time", delay
 
 def closed_window_counts(df: DataFrame, time: str = "event_time", keys: list[str] | tuple = (),
                          delay_ms: int = DEFAULT_DELAY_MS, order: str = "seq", name: str = "transactions",
-                         chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                         chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """What an append-mode windowed count emits over the whole input: closed
     windows only, counting the rows that were not dropped as late."""
     marked = mark_dropped(df, time, delay_ms, order, chunk=chunk)
