@@ -57,10 +57,9 @@ def java_double_text(value: str | Column) -> Column:
     return _col(value).cast("string")
 
 
-def chunk_of(order: str | Column, chunk: int) -> Column:
+def chunk_of(order: str, chunk: int) -> Column:
     """Floor of ``order / chunk`` in exact integer arithmetic."""
-    o = _col(order)
-    return ((o - F.pmod(o, F.lit(chunk))) / F.lit(chunk)).cast("long")
+    return F.expr(f"(`{order}` - pmod(`{order}`, {int(chunk)})) div {int(chunk)}")
 
 
 def epoch_millis_to_timestamp(ms: str | Column) -> Column:

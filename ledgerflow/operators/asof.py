@@ -5,22 +5,22 @@ order value below the fact's own: the record that was current when the fact
 arrived.  A plain equi-join would pair a fact with every version of its key;
 one window per key would put a hot key's whole history into one task.
 
-The facts and the changelog are tagged, unioned and shuffled by
-``(key, chunk of order)``.  Inside a chunk a running ``last(ignorenulls)``
-finds the version seen so far.  For facts that find none inside their chunk,
-the latest version of the key's earlier chunks comes from a small carry
-table (one row per non-empty chunk of a key), which also yields the key's
-first version, used by the buffering variants.
+Facts and changelog rows are tagged, unioned and shuffled once by
+``(key, chunk of order)``, then sorted by order.  One window pass over each
+chunk drops copies, finds the version seen so far inside the chunk, and the
+chunk's first and last version.  The first row of each chunk forms a small
+summary (one row per non-empty chunk of a key) from which each chunk gets
+the last version of the key's earlier chunks and the key's first version;
+that is joined back to the facts whose chunk held no earlier version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerflow.functions.columns import chunk_of
-from ledgerflow.operators.prefix import DEFAULT_CHUNK, resolve_chunk
+from ledgerflow.operators.prefix import CHUNK, DEFAULT_CHUNK, chunked, copy_of_previous
 
-_K, _CHUNK, _SIDE, _VER = "_k", "_chunk", "_side", "_ver"
+_K, _SIDE, _VER = "_k", "_side", "_ver"
 
 
 def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_key: Column, version: Column,
@@ -31,47 +31,48 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     ``latest`` is ``version`` of the changelog row with ``log_key`` equal to
     ``fact_key`` and the greatest ``order`` below the fact's; ``first`` is
     ``version`` of the key's changelog row with the smallest ``order``, or
-    null if the key has none.  A null key never matches.  Both inputs are
-    reduced to one row per ``order`` value (copies of a message).  On equal
-    ``order`` values the changelog row counts as earlier.
+    null if the key has none.  A null key never matches.  Copies of a message
+    (same ``order`` on the same side) count once.  On equal ``order`` values
+    the changelog row counts as earlier.
     """
     fact_cols = facts.columns
-    chunk = resolve_chunk(facts, chunk, order)
     f = facts.withColumn(_K, fact_key)
-    keyed = f.where(F.col(_K).isNotNull()).withColumn(_CHUNK, chunk_of(order, chunk)).withColumn(_SIDE, F.lit(1))
+    keyed = f.where(F.col(_K).isNotNull()).withColumn(_SIDE, F.lit(1))
     log = (changelog.withColumn(_K, log_key).where(F.col(_K).isNotNull())
-           .select(_K, chunk_of(order, chunk).alias(_CHUNK), F.lit(0).alias(_SIDE), F.col(order), version.alias(_VER)))
+           .select(_K, F.lit(0).alias(_SIDE), F.col(order), version.alias(_VER)))
+    both = chunked(keyed.unionByName(log, allowMissingColumns=True), [_K], order, _width(facts, chunk, order))
 
-    # In-chunk pass: both sides shuffled by (key, chunk), copies dropped there.
-    part = [_K, _CHUNK]
-    both = (keyed.unionByName(log, allowMissingColumns=True)
-            .repartition(*part)
-            .dropDuplicates([*part, _SIDE, order]))
-    seen = Window.partitionBy(*part).orderBy(F.col(order), F.col(_SIDE)).rowsBetween(Window.unboundedPreceding, 0)
-    inside = both.withColumn("_in", F.last(_VER, ignorenulls=True).over(seen)).where(F.col(_SIDE) == 1)
+    part = [_K, CHUNK]
+    inside = Window.partitionBy(*part).orderBy(F.col(order), F.col(_SIDE))
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (both.withColumn("_dup", copy_of_previous(inside, order, _SIDE)).where(~F.col("_dup")).drop("_dup")
+            .withColumn("_in", F.last(_VER, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_chunk_last", F.last(_VER, ignorenulls=True).over(whole))
+            .withColumn("_chunk_first", F.first(_VER, ignorenulls=True).over(whole))
+            .withColumn("_facts", F.max(_SIDE).over(whole))
+            .withColumn("_rn", F.row_number().over(inside)))
 
-    # Carry pass over chunk summaries: latest version of earlier chunks and
-    # the key's first version.
-    log_chunks = log.groupBy(*part).agg(F.max_by(_VER, F.col(order)).alias("_last"),
-                                        F.min_by(_VER, F.col(order)).alias("_first"))
-    fact_chunks = keyed.select(*part).distinct()
-    summary = (fact_chunks.withColumn(_SIDE, F.lit(1))
-               .unionByName(log_chunks.withColumn(_SIDE, F.lit(0)), allowMissingColumns=True))
-    by_key = Window.partitionBy(_K).orderBy(F.col(_CHUNK), F.col(_SIDE).desc())
-    carry = (summary
-             .withColumn("_carry", F.last("_last", ignorenulls=True).over(
-                 by_key.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("_key_first", F.first("_first", ignorenulls=True).over(
-                 by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-             .where(F.col(_SIDE) == 1)
-             .select(*part, "_carry", "_key_first"))
+    by_key = Window.partitionBy(_K).orderBy(CHUNK)
+    carry = (rows.where(F.col("_rn") == 1)
+             .select(*part, "_facts",
+                     F.last("_chunk_last", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+                     .alias("_carry"),
+                     F.first("_chunk_first", ignorenulls=True).over(
+                         by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_key_first"))
+             .where(F.col("_facts") == 1)
+             .drop("_facts"))
 
-    matched = (inside.join(carry, part)
+    matched = (rows.where(F.col(_SIDE) == 1).join(carry, part)
                .select(*[F.col(c) for c in fact_cols],
                        F.coalesce(F.col("_in"), F.col("_carry")).alias(latest),
                        F.col("_key_first").alias(first)))
     null_type = log.schema[_VER].dataType
-    unkeyed = (f.where(F.col(_K).isNull()).dropDuplicates([order])
+    unkeyed = (f.where(F.col(_K).isNull()).drop(_K).distinct()
                .select(*[F.col(c) for c in fact_cols],
                        F.lit(None).cast(null_type).alias(latest), F.lit(None).cast(null_type).alias(first)))
     return matched.unionByName(unkeyed)
+
+
+def _width(facts: DataFrame, chunk: int | None, order: str) -> int | None:
+    from ledgerflow.operators.prefix import resolve_chunk
+    return resolve_chunk(facts, chunk, order)

@@ -5,12 +5,14 @@ greatest event time seen so far are all scans in ``seq`` order.  Written as
 one analytic window, each puts a whole key (or, for global scans, the whole
 table) into one task, and one customer may hold a third of all rows.
 
-Here the order column is cut into fixed-width chunks.  Rows are shuffled by
-``(key, chunk)``, so no task holds more than one chunk of one key.  Each
-chunk is reduced to one row, the chunk rows get their own running value (a
-small table: one row per non-empty chunk of each key), and that carry is
-joined back and combined with a window inside the chunk.  The result is
-exactly the single-window result.
+Here the order column is cut into chunks.  Rows are shuffled once by
+``(key, chunk)``, so no task holds more than one chunk of one key, and
+sorted there by ``order``.  One window pass over that sorted data drops
+copies of a message (they sit next to each other), computes the running
+value inside the chunk and the chunk's total.  The first row of each chunk
+carries that total into a small summary (one row per non-empty chunk of a
+key), whose own running value over earlier chunks is joined back.  The
+result equals the single-window result, and the input is shuffled once.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ ROWS_PER_CHUNK = 1 << 20
 # ``None`` as a chunk width means: size it from the data (``plan_chunk``).
 DEFAULT_CHUNK = None
 
-_CHUNK = "_chunk"
+CHUNK = "_chunk"
 
 
 def plan_chunk(df: DataFrame, order: str = "seq", rows_per_chunk: int = ROWS_PER_CHUNK,
@@ -58,6 +60,25 @@ def resolve_chunk(df: DataFrame, chunk: int | None, order: str = "seq", keyed: b
     return plan_chunk(df, order, min_chunks=min_chunks)
 
 
+def chunked(df: DataFrame, keys: list[str], order: str, chunk: int | None, keyed: bool = True) -> DataFrame:
+    """Rows with a non-null key, tagged with their chunk and shuffled by
+    ``(keys, chunk)``."""
+    rows = df
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    width = resolve_chunk(rows, chunk, order, keyed)
+    return rows.withColumn(CHUNK, chunk_of(order, width)).repartition(*keys, CHUNK)
+
+
+def copy_of_previous(window, order: str, *same: str) -> Column:
+    """True on a row repeating the previous row's ``order`` (and ``same``
+    columns) in ``window``: a copy of the same message."""
+    cond = F.lag(order).over(window) == F.col(order)
+    for c in same:
+        cond = cond & (F.lag(c).over(window) == F.col(c))
+    return F.coalesce(cond, F.lit(False))
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``how`` is 'sum' or 'max' of ``value``, over the
@@ -75,8 +96,8 @@ def count_so_far(name: str, when: Column | None = None, inclusive: bool = True)
     return Running(name, "sum", one if when is None else F.when(when, one).otherwise(F.lit(0).cast("long")), inclusive)
 
 
-def _over(how: str, col: str, window) -> Column:
-    return (F.sum if how == "sum" else F.max)(F.col(col)).over(window)
+def _agg(how: str, col: str) -> Column:
+    return (F.sum if how == "sum" else F.max)(F.col(col))
 
 
 def _combine(how: str, carry: Column, within: Column) -> Column:
@@ -86,41 +107,39 @@ def _combine(how: str, carry: Column, within: Column) -> Column:
 
 
 def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tuple = (), order: str = "seq",
-                       chunk: int | None = DEFAULT_CHUNK, dedupe: bool = True) -> DataFrame:
+                       chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Add one column per ``Running`` spec, computed in ``order`` within ``keys``.
 
-    ``order`` must be non-null and, after de-duplication, unique within a
-    key.  With ``dedupe`` rows repeating an ``order`` value of their key are
-    treated as copies of one message and kept once.  Rows with a null key are
-    dropped.  With no keys the aggregate is global.
+    ``order`` must be non-null and unique within a key, except that rows
+    repeating an ``order`` value of their key are copies of one message and
+    are kept once.  Rows with a null key are dropped.  With no keys the
+    aggregate is global.
     """
     keys = list(keys)
-    part = [*keys, _CHUNK]
-    rows = df
-    for k in keys:
-        rows = rows.where(F.col(k).isNotNull())
-    chunk = resolve_chunk(rows, chunk, order, keyed=bool(keys))
-    rows = rows.withColumn(_CHUNK, chunk_of(order, chunk))
+    part = [*keys, CHUNK]
+    rows = chunked(df, keys, order, chunk, keyed=bool(keys))
     for i, spec in enumerate(specs):
         rows = rows.withColumn(f"_v{i}", spec.value)
-    rows = rows.repartition(*part)
-    if dedupe:
-        rows = rows.dropDuplicates([*part, order])
-
-    per_chunk = rows.groupBy(*part).agg(
-        *[(F.sum if s.how == "sum" else F.max)(f"_v{i}").alias(f"_c{i}") for i, s in enumerate(specs)])
-    before = (Window.partitionBy(*keys) if keys else Window).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(*part, *[_over(s.how, f"_c{i}", before).alias(f"_k{i}") for i, s in enumerate(specs)])
 
     inside = Window.partitionBy(*part).orderBy(order)
+    rows = rows.withColumn("_dup", copy_of_previous(inside, order)).where(~F.col("_dup")).drop("_dup")
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = inside.rowsBetween(Window.unboundedPreceding, -1)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for i, s in enumerate(specs):
+        rows = rows.withColumn(f"_w{i}", _agg(s.how, f"_v{i}").over(upto if s.inclusive else prior))
+        rows = rows.withColumn(f"_t{i}", _agg(s.how, f"_v{i}").over(whole))
+    rows = rows.withColumn("_rn", F.row_number().over(inside))
+
+    before = (Window.partitionBy(*keys) if keys else Window).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (rows.where(F.col("_rn") == 1)
+             .select(*part, *[_agg(s.how, f"_t{i}").over(before).alias(f"_k{i}") for i, s in enumerate(specs)]))
+
     out = rows.join(carry, part)
     for i, s in enumerate(specs):
-        within = _over(s.how, f"_v{i}", upto if s.inclusive else prior)
-        out = out.withColumn(s.name, _combine(s.how, F.col(f"_k{i}"), within))
-    drop = [_CHUNK] + [f"_v{i}" for i in range(len(specs))] + [f"_k{i}" for i in range(len(specs))]
-    return out.drop(*drop)
+        out = out.withColumn(s.name, _combine(s.how, F.col(f"_k{i}"), F.col(f"_w{i}")))
+    temp = [CHUNK, "_rn"] + [f"_{p}{i}" for i in range(len(specs)) for p in "vwtk"]
+    return out.drop(*temp)
 
 
 def running_count(df: DataFrame, keys: list[str], order: str = "seq", name: str = "running_count",
@@ -138,29 +157,27 @@ def prior_max(df: DataFrame, value: str, name: str = "prior_max", keys: list[str
 def neighbours(df: DataFrame, keys: list[str], payload: list[str], order: str = "seq",
                chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Add ``prev`` (struct of ``payload`` of the previous row of the key) and
-    ``next_order`` (the ``order`` of the next row of the key), chunk by chunk.
+    ``next_order`` (the ``order`` of the next row of the key).
 
     Rows repeating an ``order`` value of their key are kept once; rows with a
     null key are dropped.
     """
-    part = [*keys, _CHUNK]
-    rows = df
-    for k in keys:
-        rows = rows.where(F.col(k).isNotNull())
-    chunk = resolve_chunk(rows, chunk, order)
-    rows = (rows.withColumn(_CHUNK, chunk_of(order, chunk))
-            .withColumn("_row", F.struct(*[F.col(c) for c in payload]))
-            .repartition(*part)
-            .dropDuplicates([*part, order]))
-    ends = rows.groupBy(*part).agg(
-        F.min_by("_row", F.col(order)).alias("_first"),
-        F.max_by("_row", F.col(order)).alias("_last"),
-        F.min(order).alias("_first_order"))
-    by_key = Window.partitionBy(*keys).orderBy(_CHUNK)
-    links = ends.select(*part, F.lag("_last").over(by_key).alias("_prev_chunk_last"),
-                        F.lead("_first_order").over(by_key).alias("_next_chunk_first"))
+    part = [*keys, CHUNK]
+    rows = chunked(df, keys, order, chunk).withColumn("_row", F.struct(*[F.col(c) for c in payload]))
     inside = Window.partitionBy(*part).orderBy(order)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (rows.withColumn("_dup", copy_of_previous(inside, order)).where(~F.col("_dup")).drop("_dup")
+            .withColumn("_prev", F.lag("_row").over(inside))
+            .withColumn("_next", F.lead(order).over(inside))
+            .withColumn("_last", F.last("_row").over(whole))
+            .withColumn("_first_order", F.first(order).over(whole))
+            .withColumn("_rn", F.row_number().over(inside)))
+    by_key = Window.partitionBy(*keys).orderBy(CHUNK)
+    links = (rows.where(F.col("_rn") == 1)
+             .select(*part, F.lag("_last").over(by_key).alias("_prev_chunk_last"),
+                     F.lead("_first_order").over(by_key).alias("_next_chunk_first")))
     out = rows.join(links, part)
-    out = out.withColumn("prev", F.coalesce(F.lag("_row").over(inside), F.col("_prev_chunk_last")))
-    out = out.withColumn("next_order", F.coalesce(F.lead(order).over(inside), F.col("_next_chunk_first")))
-    return out.drop(_CHUNK, "_row", "_prev_chunk_last", "_next_chunk_first")
+    out = out.withColumn("prev", F.coalesce(F.col("_prev"), F.col("_prev_chunk_last")))
+    out = out.withColumn("next_order", F.coalesce(F.col("_next"), F.col("_next_chunk_first")))
+    return out.drop(CHUNK, "_row", "_prev", "_next", "_last", "_first_order", "_rn", "_prev_chunk_last",
+                    "_next_chunk_first")

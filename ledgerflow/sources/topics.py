@@ -73,7 +73,9 @@ def one_per_seq(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame
     reuses the shuffle instead of adding a second one.
     """
     if not cluster_by:
-        return df.dropDuplicates(["seq"])
+        # Copies are equal in every column, so a plain DISTINCT (hash
+        # aggregation, combined map-side) removes them.
+        return df.distinct()
     return df.repartition(*cluster_by).dropDuplicates([*cluster_by, "seq"])
 
 
