@@ -33,18 +33,23 @@ def sides(df: DataFrame, type_col: str = "type", name: str = "side") -> DataFram
 
 
 def running_share(df: DataFrame, side: str = "side", order: str = "seq", labels: tuple = ("credits", "debits"),
-                  chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
+                  chunk: int | None = DEFAULT_CHUNK, offsets: dict | None = None) -> DataFrame:
     """For each row, ``100.0 * rows so far on its side / rows so far``.
 
     Global over the whole input, in ``order``, the row itself included, one
-    row per ``order`` value.  ``line`` prints the share with the side's label.
+    row per ``order`` value.  ``offsets`` are rows already counted per side
+    (a stream's totals carried into the next micro-batch).  ``line`` prints
+    the share with the side's label.
     """
+    offsets = offsets or {}
     specs = [count_so_far("_total")] + [count_so_far(f"_n_{s}", F.col(side) == F.lit(s)) for s in labels]
     counted = running_aggregates(df, specs, keys=(), order=order, chunk=chunk)
+    base = sum(int(offsets.get(s, 0)) for s in labels)
     mine = None
     for s in labels:
-        mine = (F.when if mine is None else mine.when)(F.col(side) == F.lit(s), F.col(f"_n_{s}"))
-    share = (mine.cast("double") * F.lit(100.0)) / F.col("_total").cast("double")
+        n = F.col(f"_n_{s}") + F.lit(int(offsets.get(s, 0)))
+        mine = (F.when if mine is None else mine.when)(F.col(side) == F.lit(s), n)
+    share = (mine.cast("double") * F.lit(100.0)) / (F.col("_total") + F.lit(base)).cast("double")
     out = counted.withColumn("share", share)
     out = out.withColumn("line", F.concat(F.lit("Total "), F.col(side), F.lit(" ratio so far: "),
                                           java_double_text("share")))
