@@ -21,6 +21,14 @@ def transaction_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return transactions(spark, base_dir, envelope=True)
 
 
+def customer_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer changelog replayed from its first message: one row per
+    distinct message, every version and re-sent version, nulls as stored.
+    (The streaming form is ``streaming.jobs.customer_source``.)"""
+    return topics.one_per_seq(topics.customer_rows(topics.read_table(spark, base_dir, topics.CUSTOMER_TOPIC),
+                                                   envelope=True))
+
+
 def scan_latest_transactions(spark: SparkSession, base_dir: str, start_seq: int | None = None) -> DataFrame:
     """Transactions published after the start mark (all when there is none)."""
     rows = transactions(spark, base_dir, envelope=True)
