@@ -25,15 +25,18 @@ _K, _SIDE, _VER = "_k", "_side", "_ver"
 
 def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_key: Column, version: Column,
                 order: str = "seq", latest: str = "latest", first: str = "first_version",
-                chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
-    """Add ``latest`` and ``first`` (both of the type of ``version``) to ``facts``.
+                last_miss: str = "last_miss", chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``latest``, ``first`` (both of the type of ``version``) and
+    ``last_miss`` to ``facts``.
 
     ``latest`` is ``version`` of the changelog row with ``log_key`` equal to
     ``fact_key`` and the greatest ``order`` below the fact's; ``first`` is
     ``version`` of the key's changelog row with the smallest ``order``, or
-    null if the key has none.  A null key never matches.  Copies of a message
-    (same ``order`` on the same side) count once.  On equal ``order`` values
-    the changelog row counts as earlier.
+    null if the key has none.  ``last_miss`` is true on the key's last fact
+    before its first version (only for keys that have a version).  A null key
+    never matches.  Copies of a message (same ``order`` on the same side)
+    count once.  On equal ``order`` values the changelog row counts as
+    earlier.
     """
     fact_cols = facts.columns
     f = facts.withColumn(_K, fact_key)
@@ -45,31 +48,43 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     part = [_K, CHUNK]
     inside = Window.partitionBy(*part).orderBy(F.col(order), F.col(_SIDE))
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_fact = F.col(_SIDE) == 1
     rows = (both.withColumn("_dup", copy_of_previous(inside, order, _SIDE)).where(~F.col("_dup")).drop("_dup")
             .withColumn("_in", F.last(_VER, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("_chunk_last", F.last(_VER, ignorenulls=True).over(whole))
             .withColumn("_chunk_first", F.first(_VER, ignorenulls=True).over(whole))
             .withColumn("_facts", F.max(_SIDE).over(whole))
+            .withColumn("_last_fact", F.max(F.when(is_fact, F.col(order))).over(whole))
             .withColumn("_rn", F.row_number().over(inside)))
+    # Last fact of the chunk seen before any version of the chunk.
+    rows = rows.withColumn("_last_fact_unversioned",
+                           F.max(F.when(is_fact & F.col("_in").isNull(), F.col(order))).over(whole))
 
     by_key = Window.partitionBy(_K).orderBy(CHUNK)
-    carry = (rows.where(F.col("_rn") == 1)
-             .select(*part, "_facts",
-                     F.last("_chunk_last", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
-                     .alias("_carry"),
-                     F.first("_chunk_first", ignorenulls=True).over(
-                         by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_key_first"))
+    all_chunks = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summary = (rows.where(F.col("_rn") == 1)
+               .select(*part, "_facts", "_chunk_first", "_last_fact", "_last_fact_unversioned",
+                       F.last("_chunk_last", ignorenulls=True).over(
+                           by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+                       F.first("_chunk_first", ignorenulls=True).over(all_chunks).alias("_key_first")))
+    # Chunks without an earlier version run up to the key's first version;
+    # the key's last miss is the latest fact among them that precedes it.
+    candidate = F.when(F.col("_carry").isNull(), F.when(F.col("_chunk_first").isNull(), F.col("_last_fact"))
+                       .otherwise(F.col("_last_fact_unversioned")))
+    carry = (summary.withColumn("_held", F.when(F.col("_key_first").isNotNull(), F.max(candidate).over(all_chunks)))
              .where(F.col("_facts") == 1)
-             .drop("_facts"))
+             .select(*part, "_carry", "_key_first", "_held"))
 
-    matched = (rows.where(F.col(_SIDE) == 1).join(carry, part)
+    matched = (rows.where(is_fact).join(carry, part)
                .select(*[F.col(c) for c in fact_cols],
                        F.coalesce(F.col("_in"), F.col("_carry")).alias(latest),
-                       F.col("_key_first").alias(first)))
+                       F.col("_key_first").alias(first),
+                       F.coalesce(F.col(order) == F.col("_held"), F.lit(False)).alias(last_miss)))
     null_type = log.schema[_VER].dataType
     unkeyed = (f.where(F.col(_K).isNull()).drop(_K).distinct()
                .select(*[F.col(c) for c in fact_cols],
-                       F.lit(None).cast(null_type).alias(latest), F.lit(None).cast(null_type).alias(first)))
+                       F.lit(None).cast(null_type).alias(latest), F.lit(None).cast(null_type).alias(first),
+                       F.lit(False).alias(last_miss)))
     return matched.unionByName(unkeyed)
 
 

@@ -38,6 +38,18 @@ def _rows(df: DataFrame, version: str, status: Column | str) -> DataFrame:
         status_col.alias("status"))
 
 
+def _emitted(version: str | None, status: str) -> Column:
+    """One output row as a struct: the transaction, a customer version (or
+    nulls) and the status."""
+    if version is None:
+        customer = [F.lit(None).cast("long").alias("customer_seq")] + \
+                   [F.lit(None).cast("string").alias(c) for c in CUSTOMER_ATTRIBUTES]
+    else:
+        customer = [F.col(f"{version}.customer_seq").alias("customer_seq")] + \
+                   [F.col(f"{version}.{c}").alias(c) for c in CUSTOMER_ATTRIBUTES]
+    return F.struct(F.col("seq"), *[F.col(c) for c in TRANSACTION_FIELDS], *customer, F.lit(status).alias("status"))
+
+
 def lookup(transactions: DataFrame, customers: DataFrame, fact_key: Column | None = None,
            customer_key: str = "customer_id", chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """Transactions with ``latest`` and ``first_version`` customer structs."""
@@ -62,24 +74,23 @@ def split_missing(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
 def enrich_buffered(transactions: DataFrame, customers: DataFrame, keep: str = "last",
                     emit_unmatched: bool = True, fact_key: Column | None = None,
                     chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
-    """Enrichment that replays held misses once the key's first version arrives."""
+    """Enrichment that replays held misses once the key's first version arrives.
+
+    One pass over the lookup: each transaction yields its matched row, or
+    its missing row and/or its replayed row, through one ``explode``.
+    """
     if keep not in ("last", "all"):
         raise ValueError("keep is 'last' or 'all'")
     looked = lookup(transactions, customers, fact_key, chunk=chunk)
     hit = F.col("latest").isNotNull()
-    out = _rows(looked.where(hit), "latest", MATCHED)
-    if emit_unmatched:
-        out = out.unionByName(_rows(looked.where(~hit), "latest", MISSING))
     # Every miss of a key precedes its first version, so the misses that
-    # will be replayed are exactly those whose key has a version at all.
-    held = looked.where(~hit & F.col("first_version").isNotNull())
-    if keep == "last":
-        key = F.col("customer_id") if fact_key is None else fact_key
-        txn = F.struct("seq", *TRANSACTION_FIELDS)
-        held = (held.groupBy(key.alias("_key"))
-                .agg(F.max_by(txn, F.col("seq")).alias("_t"), F.first("first_version").alias("first_version"))
-                .select("_t.*", "first_version"))
-    return out.unionByName(_rows(held, "first_version", REPLAYED))
+    # will be replayed are those whose key has a version at all ('all'), or
+    # only the last of them ('last').
+    replayed = F.col("last_miss") if keep == "last" else F.col("first_version").isNotNull()
+    out = F.when(hit, F.array(_emitted("latest", MATCHED))).otherwise(F.filter(F.array(
+        F.when(F.lit(emit_unmatched), _emitted(None, MISSING)),
+        F.when(replayed, _emitted("first_version", REPLAYED))), lambda r: r.isNotNull()))
+    return looked.select(F.explode(out).alias("_r")).select("_r.*")
 
 
 def pending(transactions: DataFrame, customers: DataFrame, fact_key: Column | None = None) -> DataFrame:
