@@ -67,7 +67,10 @@ def chunked(df: DataFrame, keys: list[str], order: str, chunk: int | None, keyed
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     width = resolve_chunk(rows, chunk, order, keyed)
-    return rows.withColumn(CHUNK, chunk_of(order, width)).repartition(*keys, CHUNK)
+    # Non-nullable (the order column never is null), so that the filters
+    # Spark infers for the join back are the same on both of its sides and
+    # the shuffle below is computed once and reused.
+    return rows.withColumn(CHUNK, F.coalesce(chunk_of(order, width), F.lit(0).cast("long"))).repartition(*keys, CHUNK)
 
 
 def copy_of_previous(window, order: str, *same: str) -> Column:
