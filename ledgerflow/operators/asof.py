@@ -49,13 +49,15 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     inside = Window.partitionBy(*part).orderBy(F.col(order), F.col(_SIDE))
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_fact = F.col(_SIDE) == 1
-    rows = (both.withColumn("_dup", copy_of_previous(inside, order, _SIDE)).where(~F.col("_dup")).drop("_dup")
-            .withColumn("_in", F.last(_VER, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("_chunk_last", F.last(_VER, ignorenulls=True).over(whole))
-            .withColumn("_chunk_first", F.first(_VER, ignorenulls=True).over(whole))
-            .withColumn("_facts", F.max(_SIDE).over(whole))
-            .withColumn("_last_fact", F.max(F.when(is_fact, F.col(order))).over(whole))
-            .withColumn("_rn", F.row_number().over(inside)))
+    rows = both.withColumn("_dup", copy_of_previous(inside, order, _SIDE)).where(~F.col("_dup")).drop("_dup")
+    rows = rows.withColumns({
+        "_in": F.last(_VER, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
+        "_chunk_last": F.last(_VER, ignorenulls=True).over(whole),
+        "_chunk_first": F.first(_VER, ignorenulls=True).over(whole),
+        "_facts": F.max(_SIDE).over(whole),
+        "_last_fact": F.max(F.when(is_fact, F.col(order))).over(whole),
+        "_rn": F.row_number().over(inside),
+    })
     # Last fact of the chunk seen before any version of the chunk.
     rows = rows.withColumn("_last_fact_unversioned",
                            F.max(F.when(is_fact & F.col("_in").isNull(), F.col(order))).over(whole))

@@ -121,26 +121,25 @@ def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tu
     keys = list(keys)
     part = [*keys, CHUNK]
     rows = chunked(df, keys, order, chunk, keyed=bool(keys))
-    for i, spec in enumerate(specs):
-        rows = rows.withColumn(f"_v{i}", spec.value)
+    rows = rows.withColumns({f"_v{i}": spec.value for i, spec in enumerate(specs)})
 
     inside = Window.partitionBy(*part).orderBy(order)
     rows = rows.withColumn("_dup", copy_of_previous(inside, order)).where(~F.col("_dup")).drop("_dup")
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = inside.rowsBetween(Window.unboundedPreceding, -1)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {"_rn": F.row_number().over(inside)}
     for i, s in enumerate(specs):
-        rows = rows.withColumn(f"_w{i}", _agg(s.how, f"_v{i}").over(upto if s.inclusive else prior))
-        rows = rows.withColumn(f"_t{i}", _agg(s.how, f"_v{i}").over(whole))
-    rows = rows.withColumn("_rn", F.row_number().over(inside))
+        added[f"_w{i}"] = _agg(s.how, f"_v{i}").over(upto if s.inclusive else prior)
+        added[f"_t{i}"] = _agg(s.how, f"_v{i}").over(whole)
+    rows = rows.withColumns(added)
 
     before = (Window.partitionBy(*keys) if keys else Window).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = (rows.where(F.col("_rn") == 1)
              .select(*part, *[_agg(s.how, f"_t{i}").over(before).alias(f"_k{i}") for i, s in enumerate(specs)]))
 
     out = rows.join(carry, part)
-    for i, s in enumerate(specs):
-        out = out.withColumn(s.name, _combine(s.how, F.col(f"_k{i}"), F.col(f"_w{i}")))
+    out = out.withColumns({s.name: _combine(s.how, F.col(f"_k{i}"), F.col(f"_w{i}")) for i, s in enumerate(specs)})
     temp = [CHUNK, "_rn"] + [f"_{p}{i}" for i in range(len(specs)) for p in "vwtk"]
     return out.drop(*temp)
 
@@ -169,18 +168,21 @@ def neighbours(df: DataFrame, keys: list[str], payload: list[str], order: str =
     rows = chunked(df, keys, order, chunk).withColumn("_row", F.struct(*[F.col(c) for c in payload]))
     inside = Window.partitionBy(*part).orderBy(order)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = (rows.withColumn("_dup", copy_of_previous(inside, order)).where(~F.col("_dup")).drop("_dup")
-            .withColumn("_prev", F.lag("_row").over(inside))
-            .withColumn("_next", F.lead(order).over(inside))
-            .withColumn("_last", F.last("_row").over(whole))
-            .withColumn("_first_order", F.first(order).over(whole))
-            .withColumn("_rn", F.row_number().over(inside)))
+    rows = rows.withColumn("_dup", copy_of_previous(inside, order)).where(~F.col("_dup")).drop("_dup")
+    rows = rows.withColumns({
+        "_prev": F.lag("_row").over(inside),
+        "_next": F.lead(order).over(inside),
+        "_last": F.last("_row").over(whole),
+        "_first_order": F.first(order).over(whole),
+        "_rn": F.row_number().over(inside),
+    })
     by_key = Window.partitionBy(*keys).orderBy(CHUNK)
     links = (rows.where(F.col("_rn") == 1)
              .select(*part, F.lag("_last").over(by_key).alias("_prev_chunk_last"),
                      F.lead("_first_order").over(by_key).alias("_next_chunk_first")))
-    out = rows.join(links, part)
-    out = out.withColumn("prev", F.coalesce(F.col("_prev"), F.col("_prev_chunk_last")))
-    out = out.withColumn("next_order", F.coalesce(F.col("_next"), F.col("_next_chunk_first")))
+    out = rows.join(links, part).withColumns({
+        "prev": F.coalesce(F.col("_prev"), F.col("_prev_chunk_last")),
+        "next_order": F.coalesce(F.col("_next"), F.col("_next_chunk_first")),
+    })
     return out.drop(CHUNK, "_row", "_prev", "_next", "_last", "_first_order", "_rn", "_prev_chunk_last",
                     "_next_chunk_first")
