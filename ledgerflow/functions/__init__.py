@@ -9,3 +9,5 @@ from ledgerflow.functions.columns import (
     route_of,
     week_window,
 )
+
+__all__ = ["WEEK", "account_key", "chunk_of", "java_double_text", "java_timestamp_text", "route_of", "week_window"]

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerflow.operators.prefix import CHUNK, DEFAULT_CHUNK, chunked, copy_of_previous
+from ledgerflow.operators.prefix import CHUNK, DEFAULT_CHUNK, chunked, copy_of_previous, resolve_chunk
 
 _K, _SIDE, _VER = "_k", "_side", "_ver"
 
@@ -43,7 +43,9 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     keyed = f.where(F.col(_K).isNotNull()).withColumn(_SIDE, F.lit(1))
     log = (changelog.withColumn(_K, log_key).where(F.col(_K).isNotNull())
            .select(_K, F.lit(0).alias(_SIDE), F.col(order), version.alias(_VER)))
-    both = chunked(keyed.unionByName(log, allowMissingColumns=True), [_K], order, _width(facts, chunk, order))
+    # Chunk width from the facts: they are the larger side.
+    width = resolve_chunk(facts, chunk, order)
+    both = chunked(keyed.unionByName(log, allowMissingColumns=True), [_K], order, width)
 
     part = [_K, CHUNK]
     inside = Window.partitionBy(*part).orderBy(F.col(order), F.col(_SIDE))
@@ -89,7 +91,3 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
                        F.lit(False).alias(last_miss)))
     return matched.unionByName(unkeyed)
 
-
-def _width(facts: DataFrame, chunk: int | None, order: str) -> int | None:
-    from ledgerflow.operators.prefix import resolve_chunk
-    return resolve_chunk(facts, chunk, order)

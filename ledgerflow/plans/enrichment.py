@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.functions.columns import account_key
 from ledgerflow.operators import audit, enrich, snapshot, windows
-from ledgerflow.plans.inputs import (
-    customer_messages,
-    customer_versions,
-    transaction_messages,
-    transactions,
-)
+from ledgerflow.plans.inputs import customer_messages, transaction_messages, transactions
 from ledgerflow.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_FIELDS, ENRICHED_COLUMNS
 from ledgerflow.sources import csv_lines, json_payloads, topics
 

@@ -138,3 +138,13 @@ def test_routed_load(spark, base):
     assert bad.count() == 0
     counts = {r.route: r.messages for r in loading.routed_load_counts(spark, base).collect()}
     assert sum(counts.values()) == accepted.count()
+
+
+def test_published_count_is_exact(spark, base, tmp_path):
+    from ledgerflow.sources import csv_lines, topics
+
+    typed = csv_lines.typed_transactions(topics.read_table(spark, base, topics.TRANSACTION_CSV))
+    published = loading.publish_lines(typed, loading.TRANSACTION_FIELDS, str(tmp_path / "topic"), "json")
+    assert published.messages == csv_lines.accepted(typed).count()
+    rejects = spark.read.parquet(str(tmp_path / "topic" / "_rejects"))
+    assert rejects.count() == csv_lines.rejected(typed).count()
