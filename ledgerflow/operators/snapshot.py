@@ -44,13 +44,15 @@ def version_history(changelog: DataFrame, fields: list[str], key: str = "custome
     """Each version with the arrival range during which it was current.
 
     ``valid_to_seq`` is the next version's ``order`` (null for the current
-    one), ``changed`` whether any of ``fields`` differs from the previous
-    version, nulls comparing equal (true for the first version).
+    one), ``is_first`` whether it is the key's first version, ``changed``
+    whether any of ``fields`` differs from the previous version, nulls
+    comparing equal (true for the first version).
     """
     linked = neighbours(changelog, [key], fields, order, chunk)
     same = F.struct(*[F.col(c) for c in fields]).eqNullSafe(F.col("prev"))
     return (linked
             .withColumn("valid_to_seq", F.col("next_order"))
             .withColumn("is_current", F.col("next_order").isNull())
+            .withColumn("is_first", F.col("prev").isNull())
             .withColumn("changed", F.col("prev").isNull() | ~same)
             .drop("prev", "next_order"))

@@ -125,6 +125,21 @@ def customer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.select("customer_id", "seq", "valid_to_seq", "is_current", "changed", *CUSTOMER_ATTRIBUTES)
 
 
+def customer_changes_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per 7-day window of publish time: customer versions that were new
+    customers, that changed at least one field, that re-sent an identical
+    version, and how many distinct customers were touched."""
+    versions = customer_messages(spark, base_dir, envelope=True).drop("key")
+    history = snapshot.version_history(versions, CUSTOMER_FIELDS)
+    rows = windows.with_window(history, "message_time")
+    return (rows.groupBy("window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.count_if(F.col("is_first")).alias("new_customers"),
+                 F.count_if(F.col("changed") & ~F.col("is_first")).alias("changed_versions"),
+                 F.count_if(~F.col("changed")).alias("identical_versions"),
+                 F.count_distinct("customer_id").alias("customers")))
+
+
 def enrich_json_with_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON-topic transactions enriched from the current customer table."""
     messages = topics.read_table(spark, base_dir, topics.JSON_TOPIC).distinct()
