@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerflow.operators.prefix import CHUNK, DEFAULT_CHUNK, chunked, copy_of_previous, resolve_chunk
+from ledgerflow.operators.prefix import CHUNK, DEFAULT_CHUNK, SINGLE, chunked, copy_of_previous, resolve_chunk
 
 _K, _SIDE, _VER = "_k", "_side", "_ver"
 
@@ -64,6 +64,16 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     rows = rows.withColumn("_last_fact_unversioned",
                            F.max(F.when(is_fact & F.col("_in").isNull(), F.col(order))).over(whole))
 
+    null_type = log.schema[_VER].dataType
+    if width == SINGLE:
+        # One chunk holds everything: the chunk's values are the key's.
+        matched = (rows.where(is_fact)
+                   .select(*[F.col(c) for c in fact_cols], F.col("_in").alias(latest),
+                           F.col("_chunk_first").alias(first),
+                           (F.col("_chunk_first").isNotNull() & F.coalesce(
+                               F.col(order) == F.col("_last_fact_unversioned"), F.lit(False))).alias(last_miss)))
+        return matched.unionByName(_unkeyed(f, fact_cols, order, null_type, latest, first, last_miss))
+
     by_key = Window.partitionBy(_K).orderBy(CHUNK)
     all_chunks = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summary = (rows.where(F.col("_rn") == 1)
@@ -84,10 +94,14 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
                        F.coalesce(F.col("_in"), F.col("_carry")).alias(latest),
                        F.col("_key_first").alias(first),
                        F.coalesce(F.col(order) == F.col("_held"), F.lit(False)).alias(last_miss)))
-    null_type = log.schema[_VER].dataType
-    unkeyed = (f.where(F.col(_K).isNull()).drop(_K).distinct()
-               .select(*[F.col(c) for c in fact_cols],
-                       F.lit(None).cast(null_type).alias(latest), F.lit(None).cast(null_type).alias(first),
-                       F.lit(False).alias(last_miss)))
-    return matched.unionByName(unkeyed)
+    return matched.unionByName(_unkeyed(f, fact_cols, order, null_type, latest, first, last_miss))
+
+
+def _unkeyed(f: DataFrame, fact_cols: list[str], order: str, null_type, latest: str, first: str,
+             last_miss: str) -> DataFrame:
+    """Facts with a null key: one row per message, never matched."""
+    return (f.where(F.col(_K).isNull()).drop(_K).distinct()
+            .select(*[F.col(c) for c in fact_cols],
+                    F.lit(None).cast(null_type).alias(latest), F.lit(None).cast(null_type).alias(first),
+                    F.lit(False).alias(last_miss)))
 

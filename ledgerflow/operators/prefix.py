@@ -34,6 +34,10 @@ DEFAULT_CHUNK = None
 CHUNK = "_chunk"
 
 
+# Width meaning "everything is one chunk": no carry between chunks is needed.
+SINGLE = 1 << 62
+
+
 def plan_chunk(df: DataFrame, order: str = "seq", rows_per_chunk: int = ROWS_PER_CHUNK,
                min_chunks: int = 1) -> int:
     """Chunk width (in units of ``order``) giving about ``rows_per_chunk``
@@ -48,6 +52,8 @@ def plan_chunk(df: DataFrame, order: str = "seq", rows_per_chunk: int = ROWS_PER
         return 1
     span = int(row["hi"]) - int(row["lo"]) + 1
     chunks = max(min_chunks, -(-int(row["n"]) // rows_per_chunk))
+    if chunks == 1:
+        return SINGLE
     return max(1, -(-span // chunks))
 
 
@@ -60,16 +66,26 @@ def resolve_chunk(df: DataFrame, chunk: int | None, order: str = "seq", keyed: b
     return plan_chunk(df, order, min_chunks=min_chunks)
 
 
-def chunked(df: DataFrame, keys: list[str], order: str, chunk: int | None, keyed: bool = True) -> DataFrame:
+def chunked(df: DataFrame, keys: list[str], order: str, chunk: int | None, keyed: bool = True,
+            with_flag: bool = False):
     """Rows with a non-null key, tagged with their chunk and shuffled by
-    ``(keys, chunk)``."""
+    ``(keys, chunk)``.  With ``with_flag`` also says whether the planned
+    width puts everything in one chunk."""
     rows = df
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     width = resolve_chunk(rows, chunk, order, keyed)
+    if with_flag:
+        return _tag_chunks(rows, keys, order, width), width == SINGLE
+    return _tag_chunks(rows, keys, order, width)
+
+
+def _tag_chunks(rows: DataFrame, keys: list[str], order: str, width: int) -> DataFrame:
     # Non-nullable (the order column never is null), so that the filters
     # Spark infers for the join back are the same on both of its sides and
     # the shuffle below is computed once and reused.
+    if width == SINGLE:
+        return rows.withColumn(CHUNK, F.lit(0).cast("long")).repartition(*keys, CHUNK)
     return rows.withColumn(CHUNK, F.coalesce(chunk_of(order, width), F.lit(0).cast("long"))).repartition(*keys, CHUNK)
 
 
@@ -120,7 +136,7 @@ def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tu
     """
     keys = list(keys)
     part = [*keys, CHUNK]
-    rows = chunked(df, keys, order, chunk, keyed=bool(keys))
+    rows, single = chunked(df, keys, order, chunk, keyed=bool(keys), with_flag=True)
     rows = rows.withColumns({f"_v{i}": spec.value for i, spec in enumerate(specs)})
 
     inside = Window.partitionBy(*part).orderBy(order)
@@ -134,11 +150,16 @@ def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tu
         added[f"_t{i}"] = _agg(s.how, f"_v{i}").over(whole)
     rows = rows.withColumns(added)
 
-    before = (Window.partitionBy(*keys) if keys else Window).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (rows.where(F.col("_rn") == 1)
-             .select(*part, *[_agg(s.how, f"_t{i}").over(before).alias(f"_k{i}") for i, s in enumerate(specs)]))
-
-    out = rows.join(carry, part)
+    if single:
+        # One chunk holds everything: nothing to carry in.
+        out = rows.withColumns({f"_k{i}": F.lit(None).cast(rows.schema[f"_w{i}"].dataType)
+                                for i in range(len(specs))})
+    else:
+        before = (Window.partitionBy(*keys) if keys else Window).orderBy(CHUNK).rowsBetween(
+            Window.unboundedPreceding, -1)
+        carry = (rows.where(F.col("_rn") == 1)
+                 .select(*part, *[_agg(s.how, f"_t{i}").over(before).alias(f"_k{i}") for i, s in enumerate(specs)]))
+        out = rows.join(carry, part)
     out = out.withColumns({s.name: _combine(s.how, F.col(f"_k{i}"), F.col(f"_w{i}")) for i, s in enumerate(specs)})
     temp = [CHUNK, "_rn"] + [f"_{p}{i}" for i in range(len(specs)) for p in "vwtk"]
     return out.drop(*temp)
@@ -165,7 +186,8 @@ def neighbours(df: DataFrame, keys: list[str], payload: list[str], order: str =
     null key are dropped.
     """
     part = [*keys, CHUNK]
-    rows = chunked(df, keys, order, chunk).withColumn("_row", F.struct(*[F.col(c) for c in payload]))
+    rows, single = chunked(df, keys, order, chunk, with_flag=True)
+    rows = rows.withColumn("_row", F.struct(*[F.col(c) for c in payload]))
     inside = Window.partitionBy(*part).orderBy(order)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumn("_dup", copy_of_previous(inside, order)).where(~F.col("_dup")).drop("_dup")
@@ -176,11 +198,16 @@ def neighbours(df: DataFrame, keys: list[str], payload: list[str], order: str =
         "_first_order": F.first(order).over(whole),
         "_rn": F.row_number().over(inside),
     })
-    by_key = Window.partitionBy(*keys).orderBy(CHUNK)
-    links = (rows.where(F.col("_rn") == 1)
-             .select(*part, F.lag("_last").over(by_key).alias("_prev_chunk_last"),
-                     F.lead("_first_order").over(by_key).alias("_next_chunk_first")))
-    out = rows.join(links, part).withColumns({
+    if single:
+        out = rows.withColumns({"_prev_chunk_last": F.lit(None).cast(rows.schema["_row"].dataType),
+                                "_next_chunk_first": F.lit(None).cast(rows.schema[order].dataType)})
+    else:
+        by_key = Window.partitionBy(*keys).orderBy(CHUNK)
+        links = (rows.where(F.col("_rn") == 1)
+                 .select(*part, F.lag("_last").over(by_key).alias("_prev_chunk_last"),
+                         F.lead("_first_order").over(by_key).alias("_next_chunk_first")))
+        out = rows.join(links, part)
+    out = out.withColumns({
         "prev": F.coalesce(F.col("_prev"), F.col("_prev_chunk_last")),
         "next_order": F.coalesce(F.col("_next"), F.col("_next_chunk_first")),
     })
