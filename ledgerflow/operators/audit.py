@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, functions as F
 
 def first_deliveries(transactions: DataFrame, fields: list[str], id_col: str = "transaction_id") -> DataFrame:
     """Per non-null id, the delivery with the smallest ``seq`` and the number
-    of distinct ``seq`` values that carried the id."""
+    of distinct ``seq`` values that carried the id.
+
+    One shuffle by id: copies of a message share the id, so they are dropped
+    inside that partitioning and the aggregate needs no second exchange.  A
+    transaction id is carried by a handful of deliveries, so no id is hot.
+    """
     rest = [c for c in fields if c not in (id_col, "seq")]
-    return (transactions.where(F.col(id_col).isNotNull())
+    return (transactions.where(F.col(id_col).isNotNull()).select(id_col, "seq", *rest)
+            .repartition(id_col).distinct()
             .groupBy(id_col)
-            .agg(F.min_by(F.struct("seq", *rest), F.col("seq")).alias("_t"),
-                 F.count_distinct("seq").alias("deliveries"))
+            .agg(F.min_by(F.struct("seq", *rest), F.col("seq")).alias("_t"), F.count(F.lit(1)).alias("deliveries"))
             .select(id_col, "_t.*", "deliveries"))
 
 
@@ -26,8 +31,9 @@ def redeliveries(topic: DataFrame, id_expr, id_col: str = "transaction_id") -> D
     delivery has an equal key and value (nulls comparing equal)."""
     body = F.struct("key", "value")
     return (topic.withColumn(id_col, id_expr).where(F.col(id_col).isNotNull())
+            .select(id_col, "seq", "key", "value").repartition(id_col).distinct()
             .groupBy(id_col)
-            .agg(F.count_distinct("seq").alias("deliveries"), F.min("seq").alias("first_seq"),
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.min("seq").alias("first_seq"),
                  F.max("seq").alias("last_seq"), F.min(body).alias("_lo"), F.max(body).alias("_hi"))
             .where(F.col("deliveries") >= 2)
             .select(id_col, "deliveries", "first_seq", "last_seq",
