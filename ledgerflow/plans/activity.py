@@ -9,11 +9,13 @@ from ledgerflow.functions.columns import account_key
 from ledgerflow.operators import audit, prefix, ranking, routing, windows
 from ledgerflow.plans.inputs import transaction_messages, transactions
 from ledgerflow.schemas import TRANSACTION_FIELDS
+from ledgerflow.session import job
 from ledgerflow.sources import topics
 
 TXN = ["seq", *TRANSACTION_FIELDS]
 
 
+@job
 def transaction_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """The transactions topic replayed from its first message as typed rows:
     envelope, payload fields, event time as a UTC timestamp; nothing
@@ -21,6 +23,7 @@ def transaction_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return transactions(spark, base_dir, envelope=True)
 
 
+@job
 def customer_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer changelog replayed from its first message: one row per
     distinct message, every version and re-sent version, nulls as stored.
@@ -29,24 +32,28 @@ def customer_source(spark: SparkSession, base_dir: str) -> DataFrame:
                                                    envelope=True))
 
 
+@job
 def scan_latest_transactions(spark: SparkSession, base_dir: str, start_seq: int | None = None) -> DataFrame:
     """Transactions published after the start mark (all when there is none)."""
     rows = transactions(spark, base_dir, envelope=True)
     return rows if start_seq is None else rows.where(F.col("seq") > F.lit(start_seq))
 
 
+@job
 def route_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each transaction tagged 'credits', 'debits' or 'rejected' by exact type."""
     rows = routing.route(transactions(spark, base_dir))
     return rows.select("seq", "route", *TRANSACTION_FIELDS)
 
 
+@job
 def rewrite_account_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lookup key of each transaction: its account id with every 'A' as 'C'."""
     rows = transactions(spark, base_dir)
     return rows.select("seq", "account_id", "customer_id", account_key("account_id").alias("account_key"))
 
 
+@job
 def union_credits_debits(spark: SparkSession, base_dir: str) -> DataFrame:
     """The credits and debits streams merged into one (UNION ALL)."""
     tagged = routing.sides(transactions(spark, base_dir))
@@ -55,6 +62,7 @@ def union_credits_debits(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.merge(credits, debits).select("side", *TXN)
 
 
+@job
 def credit_debit_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each credit or debit in arrival order, the running percentage of
     rows so far on its side."""
@@ -62,6 +70,7 @@ def credit_debit_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.running_share(tagged).select("seq", "side", "share", "line")
 
 
+@job
 def customer_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each transaction, how many its customer has made so far."""
     rows = transaction_messages(spark, base_dir).select("seq", "customer_id")
@@ -70,16 +79,19 @@ def customer_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return counted.select("seq", "customer_id", "running_count", line.alias("line"))
 
 
+@job
 def customer_txn_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions per customer, with the first and last arrival."""
     return audit.key_totals(transaction_messages(spark, base_dir).select("seq", "customer_id"))
 
 
+@job
 def dedup_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first delivery of each transaction id, and how many there were."""
     return audit.first_deliveries(transaction_messages(spark, base_dir), TXN)
 
 
+@job
 def redelivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transaction ids delivered under several arrival positions, and whether
     the copies agree."""
@@ -87,12 +99,14 @@ def redelivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.redeliveries(topic, F.col("value.transaction_id"))
 
 
+@job
 def weekly_customer_count_all_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions per customer per 7-day window, every row and window."""
     rows = transaction_messages(spark, base_dir).where(F.col("customer_id").isNotNull())
     return windows.window_counts(rows, keys=["customer_id"])
 
 
+@job
 def weekly_customer_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the streaming weekly count emits: closed windows only, rows that
     arrived after their window closed dropped, one printed line per row."""
@@ -102,12 +116,14 @@ def weekly_customer_count(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("window_start", "window_end", "customer_id", "transactions", "line")
 
 
+@job
 def tumbling_count_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions per 7-day window across customers, with a printed line."""
     counts = windows.window_counts(transaction_messages(spark, base_dir))
     return counts.withColumn("line", windows.window_line(False))
 
 
+@job
 def window_count_all_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-customer weekly counts as the stream emits them: closed windows,
     late rows dropped."""
@@ -116,6 +132,7 @@ def window_count_all_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.withColumn("line", windows.window_line(False))
 
 
+@job
 def tag_late_events(spark: SparkSession, base_dir: str, delay_ms: int = windows.DEFAULT_DELAY_MS) -> DataFrame:
     """Each transaction marked late or not under the per-event and the
     periodic watermark policies."""
@@ -124,6 +141,7 @@ def tag_late_events(spark: SparkSession, base_dir: str, delay_ms: int = windows.
         .select("seq", "event_time", "prior_max", "late_per_event", "late_periodic")
 
 
+@job
 def late_rows_dropped_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """The transactions the weekly count drops because their window had closed."""
     rows = transaction_messages(spark, base_dir).select("seq", "customer_id", "event_time")
@@ -131,6 +149,7 @@ def late_rows_dropped_by_window(spark: SparkSession, base_dir: str) -> DataFrame
     return marked.where(F.col("dropped")).select("seq", "customer_id", "event_time", "window_start", "watermark")
 
 
+@job
 def late_rows_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per window: transactions, how many were late, how many were dropped."""
     rows = transaction_messages(spark, base_dir).select("seq", "event_time")
@@ -141,18 +160,21 @@ def late_rows_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(F.col("dropped")).alias("dropped")))
 
 
+@job
 def weekly_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per window and route, how many transactions."""
     rows = routing.route(transaction_messages(spark, base_dir))
     return windows.window_counts(rows, keys=["route"])
 
 
+@job
 def weekly_count_by_account_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per window, transactions per rewritten account key."""
     rows = transaction_messages(spark, base_dir).withColumn("account_key", account_key("account_id"))
     return windows.window_counts(rows.where(F.col("account_key").isNotNull()), keys=["account_key"])
 
 
+@job
 def top_customers_per_week(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most active customers of each window (ties by id)."""
     counts = weekly_customer_count_all_windows(spark, base_dir)
@@ -160,6 +182,7 @@ def top_customers_per_week(spark: SparkSession, base_dir: str, k: int = 10) -> D
     return top.select("window_start", "rank", "customer_id", "transactions")
 
 
+@job
 def approx_weekly_active_customers(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per window (HyperLogLog++ sketches,
     merged across partitions; memory per window is fixed)."""
@@ -171,6 +194,7 @@ def approx_weekly_active_customers(spark: SparkSession, base_dir: str, rsd: floa
                     "active_customers"))
 
 
+@job
 def heavy_hitter_customers(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Customers holding at least ``share`` of all transactions: the hot keys
     to plan keyed jobs around.  Counts are exact, combined map-side."""
@@ -180,6 +204,7 @@ def heavy_hitter_customers(spark: SparkSession, base_dir: str, share: float = 0.
         .select("customer_id", F.col("transactions").alias("est_transactions"))
 
 
+@job
 def lateness_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per window, approximate median, 90th and 99th percentile of how far
     transactions arrive behind the event time already seen."""

@@ -9,15 +9,18 @@ from ledgerflow.functions.columns import account_key
 from ledgerflow.operators import audit, enrich, snapshot, windows
 from ledgerflow.plans.inputs import customer_messages, transaction_messages, transactions
 from ledgerflow.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_FIELDS, ENRICHED_COLUMNS
+from ledgerflow.session import job
 from ledgerflow.sources import csv_lines, json_payloads, topics
 
 
+@job
 def enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every transaction with the latest customer version that arrived
     before it, or nulls; customer updates emit nothing."""
     return enrich.enrich(transaction_messages(spark, base_dir), customer_messages(spark, base_dir))
 
 
+@job
 def buffering_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrichment that also replays a key's last missed transaction once the
     key's first version arrives."""
@@ -25,6 +28,7 @@ def buffering_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
                                   keep="last", emit_unmatched=True).select(*ENRICHED_COLUMNS)
 
 
+@job
 def enrich_buffered_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrichment that holds every miss until its key's first version
     arrives and emits it only then."""
@@ -32,12 +36,14 @@ def enrich_buffered_all(spark: SparkSession, base_dir: str) -> DataFrame:
                                   keep="all", emit_unmatched=False).select(*ENRICHED_COLUMNS)
 
 
+@job
 def enrich_buffered_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions still waiting for a customer when the input ends."""
     waiting = enrich.pending(transactions(spark, base_dir), customer_messages(spark, base_dir))
     return waiting.select("seq", "transaction_id", "customer_id", "event_time")
 
 
+@job
 def side_output_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits (status 'matched', the main output) and misses (status
     'missing', the side output) of one enrichment pass."""
@@ -45,10 +51,12 @@ def side_output_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return main.unionByName(side)
 
 
+@job
 def _by_account(spark: SparkSession, base_dir: str) -> DataFrame:
     return transaction_messages(spark, base_dir).withColumn("account_id", account_key("account_id"))
 
 
+@job
 def enrich_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrichment keyed on the rewritten account id instead of the
     transaction's customer id."""
@@ -56,6 +64,7 @@ def enrich_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
                          fact_key=F.col("account_id"))
 
 
+@job
 def resumable_account_enrichment(spark: SparkSession, base_dir: str, start_seq: int | None = None) -> DataFrame:
     """The deployed job's result: transactions after the start mark enriched
     by account key against every customer version.  (The resumable stream
@@ -66,6 +75,7 @@ def resumable_account_enrichment(spark: SparkSession, base_dir: str, start_seq:
     return enrich.enrich(facts, customer_messages(spark, base_dir), fact_key=F.col("account_id"))
 
 
+@job
 def enrichment_miss_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer id: missed transactions, when, and whether the customer
     arrived later."""
@@ -73,18 +83,21 @@ def enrichment_miss_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.miss_summary(looked)
 
 
+@job
 def late_customer_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers whose first version arrived after some of their transactions."""
     looked = enrich.lookup(transaction_messages(spark, base_dir), customer_messages(spark, base_dir))
     return audit.late_arrivals(looked)
 
 
+@job
 def orphan_transaction_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer ids used by transactions that no customer message carries."""
     txn = transaction_messages(spark, base_dir).select("seq", "customer_id")
     return audit.orphans(txn, customer_messages(spark, base_dir))
 
 
+@job
 def weekly_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per window: transactions enriched and missed."""
     rows = windows.with_window(enrichment(spark, base_dir).where(F.col("event_time").isNotNull()))
@@ -95,18 +108,21 @@ def weekly_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("matched_share", F.col("matched").cast("double") / F.col("transactions").cast("double")))
 
 
+@job
 def weekly_count_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per window, transactions by the district of the customer version each
     was enriched with (misses in the null district)."""
     return windows.window_counts(enrichment(spark, base_dir), keys=["district_id"], distinct=None)
 
 
+@job
 def customer_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current customer table: per id the version with the greatest seq."""
     versions = customer_messages(spark, base_dir, envelope=True).drop("key")
     return snapshot.latest_per_key(versions).select(*CUSTOMER_FIELDS, "seq", "message_time")
 
 
+@job
 def customer_snapshot_merge_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current customer table with a CSV load upserted over it: file rows
     (the last line of the last file per id) win over the changelog."""
@@ -118,6 +134,7 @@ def customer_snapshot_merge_csv(spark: SparkSession, base_dir: str) -> DataFrame
     return snapshot.prefer_source(from_files, from_topic)
 
 
+@job
 def customer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer version with the arrival range during which it was current."""
     versions = customer_messages(spark, base_dir)
@@ -125,6 +142,7 @@ def customer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.select("customer_id", "seq", "valid_to_seq", "is_current", "changed", *CUSTOMER_ATTRIBUTES)
 
 
+@job
 def customer_changes_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 7-day window of publish time: customer versions that were new
     customers, that changed at least one field, that re-sent an identical
@@ -140,6 +158,7 @@ def customer_changes_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("customer_id").alias("customers")))
 
 
+@job
 def enrich_json_with_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON-topic transactions enriched from the current customer table."""
     messages = topics.read_table(spark, base_dir, topics.JSON_TOPIC).distinct()

@@ -73,3 +73,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def job(fn):
+    """Mark a plan function ``f(spark, data_dir, ...)``: the session gets the
+    job settings (UTC, adaptive execution, state store) before the plan is
+    built, whoever created the session."""
+    import functools
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        apply_job_settings(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
