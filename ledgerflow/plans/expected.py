@@ -1,4 +1,4 @@
-"""Reference SQL: a plain, single-machine statement of what a job returns.
+"""Expected-result SQL: a plain, single-machine statement of what a job returns.
 
 Each ``sql/<name>.sql`` file is DuckDB SQL over the topic tables registered
 as views under their table names.  It states the result with whole-table
@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -1,4 +1,4 @@
-"""Helpers to run reference SQL in DuckDB and compare frames."""
+"""Helpers to run expected-result SQL in DuckDB and compare frames."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from ledgerflow.plans import activity, enrichment, loading
-from ledgerflow.plans.reference import reference_sql
+from ledgerflow.plans.expected import expected_sql
 from tests.frames import duck
 from tests.test_ingest import expected_transactions, fields
 
@@ -39,7 +39,7 @@ def test_weekly_active_customers_within_ten_percent(spark, base):
 
 
 def test_lateness_quantiles_within_rank_error(spark, base):
-    tagged = duck(reference_sql("tag_late_events"), base)
+    tagged = duck(expected_sql("tag_late_events"), base)
     tagged["lag"] = ((tagged.prior_max - tagged.event_time).dt.total_seconds() * 1000).fillna(0).clip(lower=0)
     tagged["window_start"] = tagged.event_time.dt.floor("D") - (
         (tagged.event_time.dt.floor("D") - np.datetime64("1970-01-01")).dt.days % 7).astype("timedelta64[D]")
@@ -79,7 +79,7 @@ def test_snapshot_merge_with_csv(spark, base):
         if f[0] not in latest or (path, no) > latest[f[0]][0]:
             latest[f[0]] = ((path, no), row)
     want = {cid: (*row, "csv") for cid, (_, row) in latest.items()}
-    snap = duck(reference_sql("customer_snapshot"), base)
+    snap = duck(expected_sql("customer_snapshot"), base)
     for rec in snap.itertuples(index=False):
         if rec.customer_id not in want:
             want[rec.customer_id] = (*[getattr(rec, c) for c in snap.columns[:13]], "topic")

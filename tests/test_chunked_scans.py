@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import enrich, prefix, routing, snapshot, windows
 from ledgerflow.plans import inputs
-from ledgerflow.plans.reference import reference_sql
+from ledgerflow.plans.expected import expected_sql
 from ledgerflow.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_FIELDS, ENRICHED_COLUMNS
 from tests.frames import assert_same, duck
 
@@ -25,7 +25,7 @@ def odd(data_root):
 def test_running_count(spark, odd, width):
     rows = inputs.transaction_messages(spark, odd).select("seq", "customer_id")
     got = prefix.running_count(rows, ["customer_id"], chunk=width).select("seq", "customer_id", "running_count")
-    want = duck(reference_sql("customer_running_count"), odd)[["seq", "customer_id", "running_count"]]
+    want = duck(expected_sql("customer_running_count"), odd)[["seq", "customer_id", "running_count"]]
     assert_same(got, want, f"running_count/{width}")
 
 
@@ -34,34 +34,34 @@ def test_prior_max(spark, odd, width):
     rows = inputs.transaction_messages(spark, odd).select("seq", "event_time")
     got = windows.tag_late(rows, chunk=width).select("seq", "event_time", "prior_max", "late_per_event",
                                                      "late_periodic")
-    assert_same(got, duck(reference_sql("tag_late_events"), odd), f"prior_max/{width}")
+    assert_same(got, duck(expected_sql("tag_late_events"), odd), f"prior_max/{width}")
 
 
 @pytest.mark.parametrize("width", WIDTHS)
 def test_running_share(spark, odd, width):
     tagged = routing.sides(inputs.transaction_messages(spark, odd)).select("seq", "side")
     got = routing.running_share(tagged, chunk=width).select("seq", "side", "share", "line")
-    assert_same(got, duck(reference_sql("credit_debit_share"), odd), f"share/{width}")
+    assert_same(got, duck(expected_sql("credit_debit_share"), odd), f"share/{width}")
 
 
 @pytest.mark.parametrize("width", WIDTHS)
 def test_enrichment(spark, odd, width):
     got = enrich.enrich(inputs.transaction_messages(spark, odd), inputs.customer_messages(spark, odd), chunk=width)
-    assert_same(got, duck(reference_sql("enrichment"), odd), f"enrich/{width}")
+    assert_same(got, duck(expected_sql("enrichment"), odd), f"enrich/{width}")
 
 
 @pytest.mark.parametrize("width", WIDTHS)
 def test_buffered_enrichment(spark, odd, width):
     got = enrich.enrich_buffered(inputs.transaction_messages(spark, odd), inputs.customer_messages(spark, odd),
                                  keep="last", chunk=width).select(*ENRICHED_COLUMNS)
-    assert_same(got, duck(reference_sql("buffering_enrichment"), odd), f"buffered/{width}")
+    assert_same(got, duck(expected_sql("buffering_enrichment"), odd), f"buffered/{width}")
 
 
 @pytest.mark.parametrize("width", WIDTHS)
 def test_version_history(spark, odd, width):
     history = snapshot.version_history(inputs.customer_messages(spark, odd), CUSTOMER_FIELDS, chunk=width)
     got = history.select("customer_id", "seq", "valid_to_seq", "is_current", "changed", *CUSTOMER_ATTRIBUTES)
-    assert_same(got, duck(reference_sql("customer_version_history"), odd), f"history/{width}")
+    assert_same(got, duck(expected_sql("customer_version_history"), odd), f"history/{width}")
 
 
 def test_planned_width_gives_enough_chunks(spark, odd):

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tests.test_reference_sql import PLANS
+from tests.test_expected_sql import PLANS
 
 
 def _plan(df) -> str:
