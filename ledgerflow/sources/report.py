@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
-    """Write one text line per row (replacing an earlier attempt)."""
-    df.select(column).write.mode("overwrite").text(path)
+    """Write one text line per row into a new folder."""
+    df.select(column).write.text(path)
 
 
 def _printer(column: str, to_stderr: bool):
