@@ -52,6 +52,20 @@ def side_output_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 @job
+@job
+def enrich_matched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main output of the side-output enrichment: transactions that met
+    their customer (inner as-of match)."""
+    return enrich.split_missing(enrichment(spark, base_dir))[0]
+
+
+@job
+def enrich_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The side output: transactions that found no customer at arrival (anti
+    as-of match), never retried."""
+    return enrich.split_missing(enrichment(spark, base_dir))[1]
+
+
 def _by_account(spark: SparkSession, base_dir: str) -> DataFrame:
     return transaction_messages(spark, base_dir).withColumn("account_id", account_key("account_id"))
 
