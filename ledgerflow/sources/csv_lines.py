@@ -117,7 +117,7 @@ def read_text_lines(spark, paths: str | list[str]) -> DataFrame:
     line of its file), so many files load in parallel; a single huge file
     should be split before it lands.
     """
-    raw = spark.read.option("wholetext", "true").text(paths).withColumn("path", F.input_file_name())
+    raw = spark.read.text(paths, wholetext=True).withColumn("path", F.input_file_name())
     parts = F.split(F.col("value"), "\n")
     # A final newline ends the last line rather than starting an empty one.
     parts = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)

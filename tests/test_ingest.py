@@ -137,3 +137,22 @@ def test_edge_lines(spark, tmp_path):
     assert by_id["T2"][7] == 'say "hi"' and by_id["T2"][8] == -1.5
     assert by_id[""][4] == "" and by_id[""][10] == ""
     assert by_id["T8"][3] == '"A8"x'
+
+
+def test_text_files_to_numbered_lines(spark, tmp_path):
+    from ledgerflow.sources import csv_lines
+
+    # A made-up CSV file: header, CRLF line ends, a quoted comma, an empty line.
+    text = ("id,acct,type,op,amount,balance,ks,time,cust\r\n"
+            'T1,A1,Credit,"a, b",1,2,,2024-01-04T00:00:00,C1\r\n'
+            "\r\n"
+            "T2,A2,Debit,op,3,4,K,2024-01-05 00:00:00.5,C2\n")
+    (tmp_path / "part.csv").write_text(text)
+    lines = csv_lines.read_text_lines(spark, str(tmp_path / "part.csv"))
+    got = sorted((r.line_no, r.line) for r in lines.collect())
+    assert got == [(1, "id,acct,type,op,amount,balance,ks,time,cust\r"),
+                   (2, 'T1,A1,Credit,"a, b",1,2,,2024-01-04T00:00:00,C1\r'), (3, "\r"),
+                   (4, "T2,A2,Debit,op,3,4,K,2024-01-05 00:00:00.5,C2")]
+    typed = csv_lines.typed_transactions(lines)
+    assert sorted(r.transaction_id for r in csv_lines.accepted(typed).collect()) == ["T1", "T2"]
+    assert [r.reason for r in csv_lines.rejected(typed).collect()] == ["short"]
