@@ -101,12 +101,14 @@ def copy_of_previous(window, order: str, *same: str) -> Column:
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``how`` is 'sum' or 'max' of ``value``, over the
-    earlier rows and, when ``inclusive``, the row itself."""
+    earlier rows and, when ``inclusive``, the row itself.  With ``total`` the
+    aggregate over all rows of the key is added too, under that name."""
 
     name: str
     how: str
     value: Column
     inclusive: bool = True
+    total: str | None = None
 
 
 def count_so_far(name: str, when: Column | None = None, inclusive: bool = True) -> Running:
@@ -150,15 +152,19 @@ def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tu
         added[f"_t{i}"] = _agg(s.how, f"_v{i}").over(whole)
     rows = rows.withColumns(added)
 
+    totals = [(i, s) for i, s in enumerate(specs) if s.total]
     if single:
         # One chunk holds everything: nothing to carry in.
         out = rows.withColumns({f"_k{i}": F.lit(None).cast(rows.schema[f"_w{i}"].dataType)
                                 for i in range(len(specs))})
+        out = out.withColumns({s.total: F.col(f"_t{i}") for i, s in totals})
     else:
-        before = (Window.partitionBy(*keys) if keys else Window).orderBy(CHUNK).rowsBetween(
-            Window.unboundedPreceding, -1)
+        by_key = (Window.partitionBy(*keys) if keys else Window).orderBy(CHUNK)
+        before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+        every = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carry = (rows.where(F.col("_rn") == 1)
-                 .select(*part, *[_agg(s.how, f"_t{i}").over(before).alias(f"_k{i}") for i, s in enumerate(specs)]))
+                 .select(*part, *[_agg(s.how, f"_t{i}").over(before).alias(f"_k{i}") for i, s in enumerate(specs)],
+                         *[_agg(s.how, f"_t{i}").over(every).alias(s.total) for i, s in totals]))
         out = rows.join(carry, part)
     out = out.withColumns({s.name: _combine(s.how, F.col(f"_k{i}"), F.col(f"_w{i}")) for i, s in enumerate(specs)})
     temp = [CHUNK, "_rn"] + [f"_{p}{i}" for i in range(len(specs)) for p in "vwtk"]

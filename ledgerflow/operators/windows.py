@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerflow.functions.columns import WEEK, java_timestamp_text, week_window
-from ledgerflow.operators.prefix import DEFAULT_CHUNK, prior_max
+from ledgerflow.operators.prefix import DEFAULT_CHUNK, Running, running_aggregates
 
 DEFAULT_DELAY_MS = 5000
 
@@ -44,15 +44,18 @@ def window_counts(df: DataFrame, time: str = "event_time", keys: list[str] | tup
 
 
 def tag_late(df: DataFrame, time: str = "event_time", delay_ms: int = DEFAULT_DELAY_MS, order: str = "seq",
-             chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
+             chunk: int | None = DEFAULT_CHUNK, newest: str | None = None) -> DataFrame:
     """Mark rows behind the event time already seen, under two policies.
 
     ``prior_max`` is the greatest time among earlier rows; ``late_per_event``
     is ``time < prior_max`` and ``late_periodic`` is
     ``time < prior_max - delay``.  Rows with a null time are left out, one
-    row is kept per ``order`` value, nothing else is dropped.
+    row is kept per ``order`` value, nothing else is dropped.  With ``newest``
+    the greatest time of all rows is added under that name.
     """
-    rows = prior_max(df.where(F.col(time).isNotNull()), time, "prior_max", order=order, chunk=chunk)
+    rows = running_aggregates(df.where(F.col(time).isNotNull()),
+                              [Running("prior_max", "max", F.col(time), inclusive=False, total=newest)],
+                              order=order, chunk=chunk)
     return (rows
             .withColumn("late_per_event", F.coalesce(F.col(time) < F.col("prior_max"), F.lit(False)))
             .withColumn("late_periodic",
@@ -60,14 +63,14 @@ def tag_late(df: DataFrame, time: str = "event_time", delay_ms: int = DEFAULT_DE
 
 
 def mark_dropped(df: DataFrame, time: str = "event_time", delay_ms: int = DEFAULT_DELAY_MS, order: str = "seq",
-                 size: str = WEEK, chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
+                 size: str = WEEK, chunk: int | None = DEFAULT_CHUNK, newest: str | None = None) -> DataFrame:
     """Mark the rows a windowed count drops because their window had closed.
 
     Adds ``window_start``, ``window_end``, ``watermark`` (greatest earlier
     time minus the delay; null for the first row) and ``dropped``
     (``window_end <= watermark``).  Dropped rows still advance the watermark.
     """
-    rows = tag_late(df, time, delay_ms, order, chunk)
+    rows = tag_late(df, time, delay_ms, order, chunk, newest)
     rows = with_window(rows, time, size).withColumn("watermark", _minus_ms(F.col("prior_max"), delay_ms))
     return rows.withColumn("dropped", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)))
 
@@ -86,12 +89,15 @@ def closed_window_counts(df: DataFrame, time: str = "event_time", keys: list[str
                          chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """What an append-mode windowed count emits over the whole input: closed
     windows only, counting the rows that were not dropped as late."""
-    marked = mark_dropped(df, time, delay_ms, order, chunk=chunk)
+    marked = mark_dropped(df, time, delay_ms, order, chunk=chunk, newest="_newest")
     kept = marked.where(~F.col("dropped"))
     for k in keys:
         kept = kept.where(F.col(k).isNotNull())
-    counts = kept.groupBy("window_start", "window_end", *keys).agg(F.count(F.lit(1)).alias(name))
-    return closed(counts, df.where(F.col(time).isNotNull()), time, delay_ms)
+    # The newest time of all rows comes with every row from the scan above;
+    # a window is closed once the watermark it implies has passed its end.
+    counts = kept.groupBy("window_start", "window_end", *keys).agg(F.count(F.lit(1)).alias(name),
+                                                                    F.max("_newest").alias("_newest"))
+    return counts.where(F.col("window_end") <= _minus_ms(F.col("_newest"), delay_ms)).drop("_newest")
 
 
 def window_line(with_keys: bool) -> Column:
