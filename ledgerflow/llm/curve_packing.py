@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import Words, slices
 
+# How byte-level vocabularies write a byte: as its own character if that is printable, else as one from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
+PUNCTUATION = b".,;:!?"
 HASHED, AXES, BITS = 1_024, 3, 12
 CACHED_WORDS = 400_000
 
@@ -30,25 +34,52 @@ class WordTokenizer:
     """Token ids of whole texts for a tokenizer that never joins characters across white space.
 
     Each distinct word is encoded once and looked up by its hash afterwards.
-    Texts that may hold a special token are encoded directly.
+    Words of western letters skip the tokenizer's patterns and go to its merge
+    rules at once, if trials show that this gives the same ids.  Texts that may
+    hold a special token are encoded directly.
     """
 
+    TRIALS = ("word", "Straße", "ÉTÉ", "àÿŠx", "end.", "Why?!", "oh,", "a", "internationalization;")
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder = Tokenizer.from_file(path)
         self._clear()
+        self.plain = True
+        self.plain = all(self._merged(t.encode()) in (None, self.encoder.encode(t, add_special_tokens=False).ids)
+                         for t in self.TRIALS)
+
+    def _merged(self, word: bytes) -> list[int] | None:
+        """Ids of western letters with or without punctuation after them; None for any other word."""
+        stem = word.rstrip(PUNCTUATION)
+        if not self.plain or not stem:
+            return None
+        if stem.isalpha():
+            text = stem.lower().decode()
+        else:
+            text = stem.decode()
+            if not text.isalpha() or max(text) > "\u00ff":
+                return None
+            text = text.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = [t.id for t in self.encoder.model.tokenize(text)]
+        if len(stem) < len(word):
+            ids += [t.id for t in self.encoder.model.tokenize(word[len(stem):].decode())]
+        return ids
 
     def _clear(self) -> None:
         self.known: dict[int, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        new = [e.ids for e in self.encoder.encode_batch(words, add_special_tokens=False)]
+    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+        new = [self._merged(word) for word in words]
+        other = [i for i, ids in enumerate(new) if ids is None]
+        for i, e in zip(other, self.encoder.encode_batch([words[i].decode() for i in other], add_special_tokens=False)):
+            new[i] = e.ids
         self.known.update(zip(hashes, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.uint32)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in new], dtype=np.int64)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +99,7 @@ class WordTokenizer:
         if new:
             data = words.data.tobytes()
             at = first[new]
-            self._learn([keys[i] for i in new], [data[a:b].decode() for a, b in zip(
+            self._learn([keys[i] for i in new], [data[a:b] for a, b in zip(
                 words.starts[at].tolist(), words.ends[at].tolist())])
         entry = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[codes]
         sizes = self.ends[entry + 1] - self.ends[entry]
