@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.curve_packing import pack_documents
 from ledgerflow.llm.embedding_dedup import near_duplicate_vectors
+from ledgerflow.llm.hidden_markov import score_texts
 from ledgerflow.llm.html_layout import extract_text
+from ledgerflow.llm.language_crf import fit_languages, identify_languages
 from ledgerflow.llm.line_dedup import remove_shared_passages
 from ledgerflow.llm.temperature_mixing import mix_sources
 from ledgerflow.llm.url_templates import judge_urls
@@ -64,3 +66,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return remove_shared_passages(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def _fold(key: str):
+    """0 to 4, from a checksum of the key's text: a fixed split into training and held-out rows."""
+    return F.crc32(F.col(key).cast("string")) % 5
+
+
+@job
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from the labelled documents outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(_fold("doc_id") != 0), "doc_id", "text", "lang")
+    found = identify_languages(docs, model)
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", (_fold("doc_id") == 0).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+@job
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a language model learned from the documents outside the held-out fold."""
+    scored = score_texts(_table(spark, data_dir, "documents"), learn="crc32(cast(doc_id as string)) % 5 <> 1")
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
