@@ -13,6 +13,7 @@ from ledgerflow.llm.hidden_markov import score_texts
 from ledgerflow.llm.html_layout import extract_text
 from ledgerflow.llm.language_crf import fit_languages, identify_languages
 from ledgerflow.llm.line_dedup import remove_shared_passages
+from ledgerflow.llm.ngram_join import similar_texts
 from ledgerflow.llm.temperature_mixing import mix_sources
 from ledgerflow.llm.url_templates import judge_urls
 from ledgerflow.llm.vantage_trees import nearest
@@ -89,3 +90,10 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_texts(_table(spark, data_dir, "documents"), learn="crc32(cast(doc_id as string)) % 5 <> 1")
     return scored.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+@job
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word sequences."""
+    found = similar_texts(_table(spark, data_dir, "documents"), width=4, percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
