@@ -52,9 +52,9 @@ class Bands:
         spare, so that each set can leave out its smallest, most common ones.
         """
         changes, size = self.most_changes(band), self.lowest[band]
-        spare = -(-changes // 16)
+        spare = -(-changes // 24)
         whole, near = changes + 1 + 2 * spare, changes // 2 + 1
-        crowd = lambda segments, less: 1 + 10_000 * 0.25 ** (size / segments - less)
+        crowd = lambda segments, less: 1 + 100 * 0.25 ** (size / segments - less)
         deletions = changes > 0 and (size + near) * crowd(near, 1) < whole * crowd(whole, 0)
         segments = near if deletions else whole
         ends = np.array([(i << 64) // segments - 1 for i in range(1, segments + 1)], dtype=np.uint64)
