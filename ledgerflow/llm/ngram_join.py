@@ -88,7 +88,7 @@ def _sketch(grams: np.ndarray) -> bytes:
 
     Two sets differ in at least as many n-grams as their sketches do in places.
     """
-    places = max(64, 1 << (len(grams) - 1).bit_length() >> 1)
+    places = max(256, 1 << (len(grams) - 1).bit_length() >> 1)
     return np.packbits(np.bincount((grams & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1).tobytes()
 
 
@@ -102,6 +102,11 @@ def least_changes(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
+def _folded(sketch: bytes) -> np.ndarray:
+    """A sketch brought down to 256 places, as four numbers."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.int64).reshape(-1, 4), axis=0)
+
+
 def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in batches:
@@ -109,8 +114,10 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 rows = [(len(g), _set_id(g), _sketch(g)) if len(g) else (0, None, None)
                         for g in shingle_sets(part.column("text"), width)]
                 n, name, sketch = zip(*rows)
+                folded = pa.array([_folded(x) if x else None for x in sketch], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n, pa.int64()), pa.array(name, pa.int64()),
-                                                  pa.array(sketch, pa.binary())], ["id", "n", "set", "sketch"])
+                                                  pa.array(sketch, pa.binary()), folded],
+                                                 ["id", "n", "set", "sketch", "folded"])
     return run
 
 
@@ -176,24 +183,26 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     are kept, rows with a null key may be linked but never name a group.
 
     Texts with equal sets count as one from the start.  Among the sets with one
-    signature, all are first compared with the same one.  Later only those
-    still apart from each other are, so a large group of near copies costs a
+    signature, all are first compared with the one that shares the most
+    signatures.  Later only those still apart from each other are, so a large group of near copies costs a
     comparison per copy and not one per pair.  Up to ``small`` keys of texts to
     be compared are sent to all executors; more are joined by a shuffle.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = stored(rows.mapInArrow(_sets(width), "id long, n long, set long, sketch binary"), "sets")
+    sets = stored(rows.mapInArrow(_sets(width), "id long, n long, set long, sketch binary, folded array<long>"), "sets")
     kinds = stored(sets.where("set is not null").groupBy("set").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.min("n").alias("n"),
-        F.min("sketch").alias("sketch")), "distinct-sets")
+        F.min("sketch").alias("sketch"), F.min("folded").alias("folded")), "distinct-sets")
 
     signed = rows.mapInArrow(_signed(width, percent), "signature long, set long").withColumn(
         "part", F.shiftright("signature", 44))
     order = Window.partitionBy("part").orderBy("signature", "set")
     met = lambda f: (f("signature", 1).over(order) == F.col("signature")) & (f("set", 1).over(order) != F.col("set"))
     shared = signed.withColumn("met", F.coalesce(met(F.lag), F.lit(False)) | F.coalesce(met(F.lead), F.lit(False))).where("met")
-    centre = F.first("set").over(Window.partitionBy("part", "signature").orderBy("set"))
-    shared = stored(shared.select("signature", "set", centre.alias("centre")), "shared-signatures")
+    shared = stored(shared.select("signature", "set").distinct(), "shared-signatures")
+    ties = shared.groupBy("set").agg(F.count(F.lit(1)).alias("ties"))
+    centre = F.max(F.struct("ties", "set"))["set"].alias("centre")
+    shared = stored(shared.join(shared.join(ties, "set").groupBy("signature").agg(centre), "signature"), "centred-signatures")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of sets that are similar enough."""
@@ -214,12 +223,16 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     links = linked(shared.where("set <> centre").select(F.col("centre").alias("a"), F.col("set").alias("b")))
     group = stored(connected_components(links), "set-groups")
     named = shared.join(group.select(F.col("node").alias("set"), F.col("component").alias("g")), "set", "left").join(
-        group.select(F.col("node").alias("centre"), F.col("component").alias("cg")), "centre", "left")
-    named = stored(named.select("signature", "set", F.coalesce("g", "set").alias("g"), F.coalesce("cg", "centre").alias("cg")),
-                   "grouped-signatures")
-    apart = named.where("g <> cg").select("signature", F.col("set").alias("a"), F.col("g").alias("ag"))
-    others = named.select("signature", F.col("set").alias("b"), F.col("g").alias("bg"), "cg")
-    left = apart.join(others, "signature").where("ag <> bg and (bg = cg or a < b)").select("a", "b")
+        group.select(F.col("node").alias("centre"), F.col("component").alias("cg")), "centre", "left").join(
+        kinds.select("set", "n", "folded"), "set")
+    named = stored(named.select("signature", "set", "n", "folded", F.coalesce("g", "set").alias("g"),
+                                F.coalesce("cg", "centre").alias("cg")), "grouped-signatures")
+    x, y = named.where("g <> cg").alias("x"), named.alias("y")
+    changes = sum(F.bit_count(F.col("x.folded")[i].bitwiseXOR(F.col("y.folded")[i])) for i in range(4))
+    near = ((100 + percent) * changes <= (100 - percent) * (F.col("x.n") + F.col("y.n"))) & (
+        100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+    left = x.join(y, F.expr("x.signature = y.signature and x.g <> y.g and (y.g = y.cg or x.set < y.set)") & near).select(
+        F.col("x.set").alias("a"), F.col("y.set").alias("b"))
     links = links.unionByName(linked(left))
 
     group = connected_components(links)
