@@ -8,8 +8,8 @@ one window per key would put a hot key's whole history into one task.
 Facts and changelog rows are tagged, unioned and shuffled once by
 ``(key, chunk of order)``, then sorted by order.  One window pass over each
 chunk drops copies, finds the version seen so far inside the chunk, and the
-chunk's first and last version.  The first row of each chunk forms a small
-summary (one row per non-empty chunk of a key) from which each chunk gets
+chunk's first and last version.  Only large keys have several chunks.  The
+first row of each of their chunks forms a small summary from which each chunk gets
 the last version of the key's earlier chunks and the key's first version;
 that is joined back to the facts whose chunk held no earlier version.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerflow.operators.prefix import CHUNK, DEFAULT_CHUNK, SINGLE, chunked, copy_of_previous, resolve_chunk
+from ledgerflow.operators.prefix import CHUNK, DEFAULT_CHUNK, SPLIT, chunked, copy_of_previous
 
 _K, _SIDE, _VER = "_k", "_side", "_ver"
 
@@ -43,9 +43,7 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     keyed = f.where(F.col(_K).isNotNull()).withColumn(_SIDE, F.lit(1))
     log = (changelog.withColumn(_K, log_key).where(F.col(_K).isNotNull())
            .select(_K, F.lit(0).alias(_SIDE), F.col(order), version.alias(_VER)))
-    # Chunk width from the facts: they are the larger side.
-    width = resolve_chunk(facts, chunk, order)
-    both = chunked(keyed.unionByName(log, allowMissingColumns=True), [_K], order, width)
+    both = chunked(keyed.unionByName(log, allowMissingColumns=True), [_K], order, chunk)
 
     part = [_K, CHUNK]
     inside = Window.partitionBy(*part).orderBy(F.col(order), F.col(_SIDE))
@@ -65,18 +63,9 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
                            F.max(F.when(is_fact & F.col("_in").isNull(), F.col(order))).over(whole))
 
     null_type = log.schema[_VER].dataType
-    if width == SINGLE:
-        # One chunk holds everything: the chunk's values are the key's.
-        matched = (rows.where(is_fact)
-                   .select(*[F.col(c) for c in fact_cols], F.col("_in").alias(latest),
-                           F.col("_chunk_first").alias(first),
-                           (F.col("_chunk_first").isNotNull() & F.coalesce(
-                               F.col(order) == F.col("_last_fact_unversioned"), F.lit(False))).alias(last_miss)))
-        return matched.unionByName(_unkeyed(f, fact_cols, order, null_type, latest, first, last_miss))
-
     by_key = Window.partitionBy(_K).orderBy(CHUNK)
     all_chunks = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summary = (rows.where(F.col("_rn") == 1)
+    summary = (rows.where((F.col("_rn") == 1) & F.col(SPLIT))
                .select(*part, "_facts", "_chunk_first", "_last_fact", "_last_fact_unversioned",
                        F.last("_chunk_last", ignorenulls=True).over(
                            by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
@@ -89,11 +78,13 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
              .where(F.col("_facts") == 1)
              .select(*part, "_carry", "_key_first", "_held"))
 
-    matched = (rows.where(is_fact).join(carry, part)
+    # A key with one chunk takes first version and last miss from that chunk.
+    held = F.when(F.col(SPLIT), F.col("_held")).when(F.col("_chunk_first").isNotNull(), F.col("_last_fact_unversioned"))
+    matched = (rows.where(is_fact).join(carry, part, "left")
                .select(*[F.col(c) for c in fact_cols],
                        F.coalesce(F.col("_in"), F.col("_carry")).alias(latest),
-                       F.col("_key_first").alias(first),
-                       F.coalesce(F.col(order) == F.col("_held"), F.lit(False)).alias(last_miss)))
+                       F.when(F.col(SPLIT), F.col("_key_first")).otherwise(F.col("_chunk_first")).alias(first),
+                       F.coalesce(F.col(order) == held, F.lit(False)).alias(last_miss)))
     return matched.unionByName(_unkeyed(f, fact_cols, order, null_type, latest, first, last_miss))
 
 

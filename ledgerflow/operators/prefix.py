@@ -5,9 +5,9 @@ greatest event time seen so far are all scans in ``seq`` order.  Written as
 one analytic window, each puts a whole key (or, for global scans, the whole
 table) into one task, and one customer may hold a third of all rows.
 
-Here the order column is cut into chunks.  Rows are shuffled once by
-``(key, chunk)``, so no task holds more than one chunk of one key, and
-sorted there by ``order``.  One window pass over that sorted data drops
+Here the rows of large keys are cut into chunks of the order column; every
+other key is one chunk.  Rows are shuffled once by ``(key, chunk)``, so no
+task holds more than one chunk of a large key, and sorted there by ``order``.  One window pass over that sorted data drops
 copies of a message (they sit next to each other), computes the running
 value inside the chunk and the chunk's total.  The first row of each chunk
 carries that total into a small summary (one row per non-empty chunk of a
@@ -28,65 +28,52 @@ from ledgerflow.functions.columns import chunk_of
 # task comfortably.
 ROWS_PER_CHUNK = 1 << 20
 
-# ``None`` as a chunk width means: size it from the data (``plan_chunk``).
+# ``None`` as a chunk width means: split only keys with more than
+# ROWS_PER_CHUNK rows, and a global scan into at least two chunks per core.
 DEFAULT_CHUNK = None
 
 CHUNK = "_chunk"
-
-
-# Width meaning "everything is one chunk": no carry between chunks is needed.
-SINGLE = 1 << 62
+SPLIT = "_split"
 
 
 def plan_chunk(df: DataFrame, order: str = "seq", rows_per_chunk: int = ROWS_PER_CHUNK,
                min_chunks: int = 1) -> int:
     """Chunk width (in units of ``order``) giving about ``rows_per_chunk``
-    rows per chunk, and at least ``min_chunks`` chunks.
-
-    One aggregate over the order column (three numbers come back).  The
-    order column is a global arrival counter, so its density does not depend
-    on keys: a chunk holds about that many rows in total, of any keys.
-    """
+    rows per chunk, and at least ``min_chunks`` chunks.  One aggregate over
+    the order column; three numbers come back."""
     row = df.select(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
     if row is None or row["n"] == 0:
         return 1
     span = int(row["hi"]) - int(row["lo"]) + 1
-    chunks = max(min_chunks, -(-int(row["n"]) // rows_per_chunk))
-    if chunks == 1:
-        return SINGLE
-    return max(1, -(-span // chunks))
-
+    return max(1, -(-span // max(min_chunks, -(-int(row["n"]) // rows_per_chunk))))
 
-def resolve_chunk(df: DataFrame, chunk: int | None, order: str = "seq", keyed: bool = True) -> int:
-    """``chunk`` if given, else a width planned from ``df``.  Global scans get
-    at least two chunks per core so that they run in parallel."""
-    if chunk is not None:
-        return chunk
-    min_chunks = 1 if keyed else 2 * df.sparkSession.sparkContext.defaultParallelism
-    return plan_chunk(df, order, min_chunks=min_chunks)
 
+def chunked(df: DataFrame, keys: list[str], order: str, chunk: int | None, rows_per_chunk: int | None = None) -> DataFrame:
+    """Rows with a non-null key, shuffled by ``(keys, CHUNK)``.
 
-def chunked(df: DataFrame, keys: list[str], order: str, chunk: int | None, keyed: bool = True,
-            with_flag: bool = False):
-    """Rows with a non-null key, tagged with their chunk and shuffled by
-    ``(keys, chunk)``.  With ``with_flag`` also says whether the planned
-    width puts everything in one chunk."""
+    ``SPLIT`` says whether the row's key has several chunks.  With a given
+    ``chunk`` width, and without keys, every key is split.  Else rows are
+    counted per key, and only keys with more than ``rows_per_chunk`` are: at
+    most one in that many rows is such a key, so their table is small.
+    """
     rows = df
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    width = resolve_chunk(rows, chunk, order, keyed)
-    if with_flag:
-        return _tag_chunks(rows, keys, order, width), width == SINGLE
-    return _tag_chunks(rows, keys, order, width)
-
-
-def _tag_chunks(rows: DataFrame, keys: list[str], order: str, width: int) -> DataFrame:
-    # Non-nullable (the order column never is null), so that the filters
-    # Spark infers for the join back are the same on both of its sides and
-    # the shuffle below is computed once and reused.
-    if width == SINGLE:
-        return rows.withColumn(CHUNK, F.lit(0).cast("long")).repartition(*keys, CHUNK)
-    return rows.withColumn(CHUNK, F.coalesce(chunk_of(order, width), F.lit(0).cast("long"))).repartition(*keys, CHUNK)
+    if not keys and chunk is None:
+        chunk = plan_chunk(rows, order, min_chunks=2 * df.sparkSession.sparkContext.defaultParallelism)
+    if chunk is not None:
+        # Non-nullable, so that the filters Spark infers for the join back are
+        # the same on both of its sides and the shuffle is computed once.
+        tagged = rows.withColumns({CHUNK: F.coalesce(chunk_of(order, chunk), F.lit(0).cast("long")), SPLIT: F.lit(True)})
+        return tagged.repartition(*keys, CHUNK)
+    limit = F.lit(rows_per_chunk or ROWS_PER_CHUNK)
+    large = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    large = large.where(F.col("_n") > limit).select(
+        *keys, "_lo", F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / limit)).alias("_width"))
+    tagged = rows.join(F.broadcast(large), keys, "left").withColumns({
+        CHUNK: F.coalesce(F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0).cast("long")),
+        SPLIT: F.col("_width").isNotNull()})
+    return tagged.select(*df.columns, CHUNK, SPLIT).repartition(*keys, CHUNK)
 
 
 def copy_of_previous(window, order: str, *same: str) -> Column:
@@ -138,7 +125,7 @@ def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tu
     """
     keys = list(keys)
     part = [*keys, CHUNK]
-    rows, single = chunked(df, keys, order, chunk, keyed=bool(keys), with_flag=True)
+    rows = chunked(df, keys, order, chunk)
     rows = rows.withColumns({f"_v{i}": spec.value for i, spec in enumerate(specs)})
 
     inside = Window.partitionBy(*part).orderBy(order)
@@ -153,21 +140,16 @@ def running_aggregates(df: DataFrame, specs: list[Running], keys: list[str] | tu
     rows = rows.withColumns(added)
 
     totals = [(i, s) for i, s in enumerate(specs) if s.total]
-    if single:
-        # One chunk holds everything: nothing to carry in.
-        out = rows.withColumns({f"_k{i}": F.lit(None).cast(rows.schema[f"_w{i}"].dataType)
-                                for i in range(len(specs))})
-        out = out.withColumns({s.total: F.col(f"_t{i}") for i, s in totals})
-    else:
-        by_key = (Window.partitionBy(*keys) if keys else Window).orderBy(CHUNK)
-        before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-        every = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        carry = (rows.where(F.col("_rn") == 1)
-                 .select(*part, *[_agg(s.how, f"_t{i}").over(before).alias(f"_k{i}") for i, s in enumerate(specs)],
-                         *[_agg(s.how, f"_t{i}").over(every).alias(s.total) for i, s in totals]))
-        out = rows.join(carry, part)
+    by_key = (Window.partitionBy(*keys) if keys else Window).orderBy(CHUNK)
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    every = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = (rows.where((F.col("_rn") == 1) & F.col(SPLIT))
+             .select(*part, *[_agg(s.how, f"_t{i}").over(before).alias(f"_k{i}") for i, s in enumerate(specs)],
+                     *[_agg(s.how, f"_t{i}").over(every).alias(s.total) for i, s in totals]))
+    out = rows.join(carry, part, "left")
+    out = out.withColumns({s.total: F.coalesce(s.total, f"_t{i}") for i, s in totals}) if totals else out
     out = out.withColumns({s.name: _combine(s.how, F.col(f"_k{i}"), F.col(f"_w{i}")) for i, s in enumerate(specs)})
-    temp = [CHUNK, "_rn"] + [f"_{p}{i}" for i in range(len(specs)) for p in "vwtk"]
+    temp = [CHUNK, SPLIT, "_rn"] + [f"_{p}{i}" for i in range(len(specs)) for p in "vwtk"]
     return out.drop(*temp)
 
 
@@ -192,7 +174,7 @@ def neighbours(df: DataFrame, keys: list[str], payload: list[str], order: str =
     null key are dropped.
     """
     part = [*keys, CHUNK]
-    rows, single = chunked(df, keys, order, chunk, with_flag=True)
+    rows = chunked(df, keys, order, chunk)
     rows = rows.withColumn("_row", F.struct(*[F.col(c) for c in payload]))
     inside = Window.partitionBy(*part).orderBy(order)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -204,18 +186,14 @@ def neighbours(df: DataFrame, keys: list[str], payload: list[str], order: str =
         "_first_order": F.first(order).over(whole),
         "_rn": F.row_number().over(inside),
     })
-    if single:
-        out = rows.withColumns({"_prev_chunk_last": F.lit(None).cast(rows.schema["_row"].dataType),
-                                "_next_chunk_first": F.lit(None).cast(rows.schema[order].dataType)})
-    else:
-        by_key = Window.partitionBy(*keys).orderBy(CHUNK)
-        links = (rows.where(F.col("_rn") == 1)
-                 .select(*part, F.lag("_last").over(by_key).alias("_prev_chunk_last"),
-                         F.lead("_first_order").over(by_key).alias("_next_chunk_first")))
-        out = rows.join(links, part)
+    by_key = Window.partitionBy(*keys).orderBy(CHUNK)
+    links = (rows.where((F.col("_rn") == 1) & F.col(SPLIT))
+             .select(*part, F.lag("_last").over(by_key).alias("_prev_chunk_last"),
+                     F.lead("_first_order").over(by_key).alias("_next_chunk_first")))
+    out = rows.join(links, part, "left")
     out = out.withColumns({
         "prev": F.coalesce(F.col("_prev"), F.col("_prev_chunk_last")),
         "next_order": F.coalesce(F.col("_next"), F.col("_next_chunk_first")),
     })
-    return out.drop(CHUNK, "_row", "_prev", "_next", "_last", "_first_order", "_rn", "_prev_chunk_last",
+    return out.drop(CHUNK, SPLIT, "_row", "_prev", "_next", "_last", "_first_order", "_rn", "_prev_chunk_last",
                     "_next_chunk_first")

@@ -177,7 +177,7 @@ def enrich_json_with_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON-topic transactions enriched from the current customer table."""
     messages = topics.read_table(spark, base_dir, topics.JSON_TOPIC).distinct()
     parsed = json_payloads.parse(messages).where(json_payloads.is_valid())
-    txn = parsed.select("seq", *[json_payloads.payload_column(c) for c in ("transaction_id", "customer_id", "amount")])
+    txn = parsed.select("seq", *[F.expr(json_payloads.column_sql(c)) for c in ("transaction_id", "customer_id", "amount")])
     current = customer_snapshot(spark, base_dir).select(F.col("customer_id").alias("_id"), "full_name", "email",
                                                         "district_id")
     joined = txn.join(current, txn["customer_id"] == current["_id"], "left")

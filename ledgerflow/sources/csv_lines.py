@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 # One field, preceded by its comma: a quoted field (closed right before the
 # next comma or the end), else everything up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-QUOTED = r'^"(?:[^"]|"")*"$'
+# Possessive repeats: a long field needs no backtracking, and so no stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 # A decimal number: optional sign, digits, optional fraction, spaces around.
 DECIMAL = r'^ *[+-]?[0-9]+(\.[0-9]+)? *$'
 # A date-time: yyyy-MM-dd, 'T' or one space, HH:mm:ss, optional fraction.
@@ -45,7 +46,7 @@ def split_fields(line: Column) -> Column:
     text = F.regexp_replace(line, r"\r\z", "")
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
-        f.rlike(QUOTED), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f))
+        f.rlike(QUOTED), F.regexp_replace(F.regexp_replace(f, r'\A"|"\z', ""), '""', '"')).otherwise(f))
 
 
 def parse_decimal(field: Column) -> Column:
@@ -67,7 +68,7 @@ def _body(lines: DataFrame) -> DataFrame:
 
 
 def _field(i: int) -> Column:
-    return F.col("_f")[i]
+    return F.get("_f", F.lit(i))
 
 
 def typed_transactions(lines: DataFrame) -> DataFrame:

@@ -69,4 +69,13 @@ def test_planned_width_gives_enough_chunks(spark, odd):
     span = rows.select(F.max("seq") - F.min("seq") + 1).first()[0]
     width = prefix.plan_chunk(rows, min_chunks=16)
     assert -(-span // width) >= 16
-    assert prefix.plan_chunk(rows, rows_per_chunk=1 << 40) >= span
+
+
+def test_only_large_keys_are_split(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "ROWS_PER_CHUNK", 50)
+    rows = spark.range(1000).selectExpr("id as seq", "if(id % 2 = 0, 'hot', concat('k', id % 97)) as k")
+    tagged = prefix.chunked(rows, ["k"], "seq", None)
+    chunks = {r.k: (r.n, r.s) for r in tagged.groupBy("k").agg(F.countDistinct("_chunk").alias("n"), F.max("_split").alias("s")).collect()}
+    assert chunks.pop("hot") == (10, True) and set(chunks.values()) == {(1, False)}
+    got = prefix.running_count(rows, ["k"]).where("k = 'hot'").selectExpr("seq div 2 + 1 as want", "running_count").collect()
+    assert len(got) == 500 and all(r.want == r.running_count for r in got)

@@ -6,8 +6,10 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.plans import loading
+from ledgerflow.sources import csv_lines, json_payloads
 
 DECIMAL = re.compile(r"^ *[+-]?[0-9]+(\.[0-9]+)? *$")
 STAMP = re.compile(r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?$")
@@ -156,3 +158,28 @@ def test_text_files_to_numbered_lines(spark, tmp_path):
     typed = csv_lines.typed_transactions(lines)
     assert sorted(r.transaction_id for r in csv_lines.accepted(typed).collect()) == ["T1", "T2"]
     assert [r.reason for r in csv_lines.rejected(typed).collect()] == ["short"]
+
+
+def test_quoted_fields_keep_every_character(spark):
+    long = "x" * 50_000
+    fields = ["a\rb", "a\u0085b", "a\u2028b", long, 'say ""hi""' * 5_000, "a,b"]
+    lines = spark.createDataFrame([("f", i + 2, f'"{f}",2') for i, f in enumerate(fields)], "path string, line_no long, line string")
+    got = [r.f for r in lines.orderBy("line_no").select(csv_lines.split_fields(F.col("line")).alias("f")).collect()]
+    assert got == [[f.replace('""', '"'), "2"] for f in fields]
+
+
+def test_short_lines_can_be_collected(spark):
+    lines = spark.createDataFrame([("f", 2, "1,2"), ("f", 3, "")], "path string, line_no long, line string")
+    assert [r.reason for r in csv_lines.typed_transactions(lines).collect()] == ["short", "short"]
+    assert [r.reason for r in csv_lines.typed_customers(lines).collect()] == ["short", "short"]
+
+
+def test_only_single_json_objects_are_valid(spark):
+    # Deliberately broken payloads, made up for this test.
+    good = ['{"amount":1}', ' {"amount":"2.5","x":{"y":[1]}} ', "{}", '{"amount":"NaN"}']
+    bad = ['{"amount":1} junk', '{"a":1}{"b":2}', "{'a':1}", '{"amount":NaN}', '{"a":1},{"b":2}', '{"a":1},"b":{}', "[1]", "3", "null",
+           '{"a":1', ""]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(good + bad)], "seq long, payload string")
+    parsed = json_payloads.parse(rows).selectExpr("seq", "_valid", json_payloads.column_sql("amount")).orderBy("seq").collect()
+    assert [r._valid for r in parsed] == [True] * len(good) + [False] * len(bad)
+    assert [r.amount for r in parsed[:4]] == [1.0, 2.5, None, None]
