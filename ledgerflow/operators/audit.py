@@ -64,6 +64,16 @@ def late_arrivals(looked_up: DataFrame, key: str = "customer_id") -> DataFrame:
                  F.min("seq").alias("first_txn_seq"), F.count(F.lit(1)).alias("txns_before")))
 
 
+def waiting_times(looked_up: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Per key with transactions before its first version: how many waited,
+    and the least, greatest and mean distance in ``seq``."""
+    first = F.col("first_version.customer_seq")
+    early = looked_up.where(F.col("latest").isNull() & F.col("first_version").isNotNull())
+    return (early.withColumns({"_first": first, "_lag": first - F.col("seq")}).groupBy(key)
+            .agg(F.max("_first").alias("first_version_seq"), F.count(F.lit(1)).alias("waiting"),
+                 F.min("_lag").alias("min_lag"), F.max("_lag").alias("max_lag"), F.avg("_lag").alias("avg_lag")))
+
+
 def miss_summary(looked_up: DataFrame, key: str = "customer_id") -> DataFrame:
     """Per key (null being one group) of the missed transactions: how many,
     when, and the key's first version if it ever arrived."""

@@ -15,6 +15,8 @@ what they do with the misses:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerflow.operators.asof import asof_latest
@@ -24,9 +26,9 @@ from ledgerflow.schemas import CUSTOMER_ATTRIBUTES, TRANSACTION_FIELDS
 MATCHED, MISSING, REPLAYED = "matched", "missing", "replayed"
 
 
-def customer_version(order: str = "seq") -> Column:
+def customer_version(order: str = "seq", attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> Column:
     """The part of a customer version an enriched row carries."""
-    return F.struct(F.col(order).alias("customer_seq"), *[F.col(c) for c in CUSTOMER_ATTRIBUTES])
+    return F.struct(F.col(order).alias("customer_seq"), *[F.col(c) for c in attributes])
 
 
 def _rows(df: DataFrame, version: str, status: Column | str) -> DataFrame:
@@ -51,10 +53,13 @@ def _emitted(version: str | None, status: str) -> Column:
 
 
 def lookup(transactions: DataFrame, customers: DataFrame, fact_key: Column | None = None,
-           customer_key: str = "customer_id", chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
-    """Transactions with ``latest`` and ``first_version`` customer structs."""
+           customer_key: str = "customer_id", chunk: int | None = DEFAULT_CHUNK,
+           attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
+    """Transactions with ``latest`` and ``first_version`` customer structs:
+    ``customer_seq`` and the given attributes, which travel through the shuffle."""
     key = F.col("customer_id") if fact_key is None else fact_key
-    return asof_latest(transactions, customers, key, F.col(customer_key), customer_version(), chunk=chunk)
+    return asof_latest(transactions, customers, key, F.col(customer_key), customer_version(attributes=attributes),
+                       chunk=chunk)
 
 
 def enrich(transactions: DataFrame, customers: DataFrame, fact_key: Column | None = None,
@@ -100,3 +105,25 @@ def pending(transactions: DataFrame, customers: DataFrame, fact_key: Column | No
     ids = customers.select(F.col("customer_id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
     t = transactions.withColumn("_key", key)
     return (t.join(ids, t["_key"] == ids["_id"], "left_anti").drop("_key"))
+
+
+def retry(misses: DataFrame, customers: DataFrame) -> DataFrame:
+    """Missed transactions with the reason and the customer found afterwards.
+
+    ``reason`` is the first that applies: ``no_id`` (null or blank),
+    ``late_customer`` (the id is in the table now), ``malformed_id`` (it is,
+    without spaces around it and in capitals) or ``unknown_customer``.
+    ``customers`` has one row per id.
+    """
+    names = ["full_name", "email", "district_id"]
+    table = lambda n: customers.select(F.col("customer_id").alias(n), F.struct("customer_id", *names).alias(f"{n}_row"))
+    tidy = F.translate(F.trim("customer_id"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    usable = F.trim("customer_id") != ""
+    rows = misses.withColumns({"_exact": F.when(usable, F.col("customer_id")),
+                               "_tidy": F.when(usable & (tidy != F.col("customer_id")), tidy)})
+    rows = rows.join(table("_exact"), "_exact", "left").join(table("_tidy"), "_tidy", "left")
+    found = F.coalesce("_exact_row", "_tidy_row")
+    reason = (F.when(F.col("_exact").isNull(), "no_id").when(F.col("_exact_row").isNotNull(), "late_customer")
+              .when(F.col("_tidy_row").isNotNull(), "malformed_id").otherwise("unknown_customer"))
+    return rows.select(*misses.columns, reason.alias("reason"), found["customer_id"].alias("found_customer_id"),
+                       *[found[n].alias(n) for n in names])

@@ -56,3 +56,18 @@ def version_history(changelog: DataFrame, fields: list[str], key: str = "custome
             .withColumn("is_first", F.col("prev").isNull())
             .withColumn("changed", F.col("prev").isNull() | ~same)
             .drop("prev", "next_order"))
+
+
+def field_changes(changelog: DataFrame, fields: list[str], key: str = "customer_id", order: str = "seq",
+                  chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
+    """Each version with a key's predecessor, its ``fields`` replaced by
+    whether they changed.  Text is compared exactly; null equals null."""
+    linked = neighbours(changelog, [key], fields, order, chunk).where(F.col("prev").isNotNull())
+    return linked.withColumns({f: ~F.col(f).eqNullSafe(F.col(f"prev.{f}")) for f in fields}).drop("prev", "next_order")
+
+
+def changes_per_window(changes: DataFrame, fields: list[str]) -> DataFrame:
+    """Per window and field with a change, the number of ``changes``: one
+    aggregate per field, turned into rows after the shuffle."""
+    counts = changes.groupBy("window_start", "window_end").agg(*[F.count_if(f).alias(f) for f in fields])
+    return counts.unpivot(["window_start", "window_end"], fields, "field", "changes").where("changes > 0")

@@ -49,17 +49,14 @@ def route_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 @job
 def rewrite_account_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lookup key of each transaction: its account id with every 'A' as 'C'."""
-    rows = transactions(spark, base_dir)
-    return rows.select("seq", "account_id", "customer_id", account_key("account_id").alias("account_key"))
+    rows = topics.one_per_seq(transaction_messages(spark, base_dir).select("seq", "account_id", "customer_id"))
+    return rows.withColumn("account_key", account_key("account_id"))
 
 
 @job
 def union_credits_debits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The credits and debits streams merged into one (UNION ALL)."""
-    tagged = routing.sides(transactions(spark, base_dir))
-    credits = tagged.where(F.col("side") == "credits")
-    debits = tagged.where(F.col("side") == "debits")
-    return routing.merge(credits, debits).select("side", *TXN)
+    """The credits and debits streams as one, from a single scan of the topic."""
+    return routing.sides(transactions(spark, base_dir)).select("side", *TXN)
 
 
 @job

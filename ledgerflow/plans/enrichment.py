@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.functions.columns import account_key
 from ledgerflow.operators import audit, enrich, snapshot, windows
-from ledgerflow.plans.inputs import customer_messages, transaction_messages, transactions
+from ledgerflow.plans.inputs import customer_messages, transaction_messages
 from ledgerflow.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_FIELDS, ENRICHED_COLUMNS
-from ledgerflow.session import job
+from ledgerflow.session import job, new_work_dir
 from ledgerflow.sources import csv_lines, json_payloads, topics
 
 
@@ -39,19 +39,17 @@ def enrich_buffered_all(spark: SparkSession, base_dir: str) -> DataFrame:
 @job
 def enrich_buffered_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions still waiting for a customer when the input ends."""
-    waiting = enrich.pending(transactions(spark, base_dir), customer_messages(spark, base_dir))
-    return waiting.select("seq", "transaction_id", "customer_id", "event_time")
+    rows = transaction_messages(spark, base_dir).select("seq", "transaction_id", "customer_id", "event_time")
+    return enrich.pending(topics.one_per_seq(rows), customer_messages(spark, base_dir))
 
 
 @job
 def side_output_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits (status 'matched', the main output) and misses (status
     'missing', the side output) of one enrichment pass."""
-    main, side = enrich.split_missing(enrichment(spark, base_dir))
-    return main.unionByName(side)
+    return enrichment(spark, base_dir)
 
 
-@job
 @job
 def enrich_matched(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main output of the side-output enrichment: transactions that met
@@ -89,21 +87,56 @@ def resumable_account_enrichment(spark: SparkSession, base_dir: str, start_seq:
     return enrich.enrich(facts, customer_messages(spark, base_dir), fact_key=F.col("account_id"))
 
 
+def _looked_up(spark: SparkSession, base_dir: str, *more: str, attributes: tuple = ()) -> DataFrame:
+    """The lookup behind the enrichment, with only the columns that an aggregate needs."""
+    return enrich.lookup(transaction_messages(spark, base_dir).select("seq", "customer_id", *more),
+                         customer_messages(spark, base_dir), attributes=attributes)
+
+
 @job
 def enrichment_miss_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer id: missed transactions, when, and whether the customer
     arrived later."""
-    looked = enrich.lookup(transaction_messages(spark, base_dir), customer_messages(spark, base_dir))
+    looked = _looked_up(spark, base_dir)
     return audit.miss_summary(looked)
 
 
 @job
 def late_customer_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers whose first version arrived after some of their transactions."""
-    looked = enrich.lookup(transaction_messages(spark, base_dir), customer_messages(spark, base_dir))
+    looked = _looked_up(spark, base_dir)
     return audit.late_arrivals(looked)
 
 
+@job
+def enrichment_lag_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, how long transactions waited for the first customer
+    version, in messages: for reports on late onboarding."""
+    return audit.waiting_times(_looked_up(spark, base_dir))
+
+
+@job
+def missing_retry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take up the enrichment's misses afterwards: why each missed, and the
+    customer if one can be found now.
+
+    The misses are read from the written side output.  Recovered and still
+    missing rows are written apart (``recovered=true`` and ``=false``).
+    """
+    outputs = _written(enrichment(spark, base_dir), "enriched", "status")
+    customers = _written(customer_snapshot(spark, base_dir), "customer-table")
+    misses = outputs.where(F.col("status") == enrich.MISSING).select("seq", "transaction_id", "customer_id")
+    retried = enrich.retry(misses, customers).withColumn("recovered", F.col("found_customer_id").isNotNull())
+    return _written(retried, "retried-misses", "recovered").drop("recovered")
+
+
+def _written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """``df`` as a new table in the shared folder."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @job
 def orphan_transaction_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer ids used by transactions that no customer message carries."""
@@ -114,11 +147,11 @@ def orphan_transaction_customers(spark: SparkSession, base_dir: str) -> DataFram
 @job
 def weekly_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per window: transactions enriched and missed."""
-    rows = windows.with_window(enrichment(spark, base_dir).where(F.col("event_time").isNotNull()))
+    rows = windows.with_window(_looked_up(spark, base_dir, "event_time").where(F.col("event_time").isNotNull()))
     return (rows.groupBy("window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("transactions"),
-                 F.count_if(F.col("status") == enrich.MATCHED).alias("matched"),
-                 F.count_if(F.col("status") == enrich.MISSING).alias("missing"))
+                 F.count_if(F.col("latest").isNotNull()).alias("matched"),
+                 F.count_if(F.col("latest").isNull()).alias("missing"))
             .withColumn("matched_share", F.col("matched").cast("double") / F.col("transactions").cast("double")))
 
 
@@ -126,7 +159,8 @@ def weekly_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_count_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per window, transactions by the district of the customer version each
     was enriched with (misses in the null district)."""
-    return windows.window_counts(enrichment(spark, base_dir), keys=["district_id"], distinct=None)
+    looked = _looked_up(spark, base_dir, "event_time", attributes=("district_id",))
+    return windows.window_counts(looked.select("event_time", "latest.district_id"), keys=["district_id"], distinct=None)
 
 
 @job
@@ -172,6 +206,15 @@ def customer_changes_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("customer_id").alias("customers")))
 
 
+@job
+def customer_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per 7-day window of publish time and field of the customer record, how
+    many versions changed the field from the customer's previous version."""
+    versions = topics.customer_rows(topics.read_table(spark, base_dir, topics.CUSTOMER_HISTORY_TOPIC), envelope=True)
+    changes = snapshot.field_changes(versions.drop("key"), CUSTOMER_ATTRIBUTES)
+    return snapshot.changes_per_window(windows.with_window(changes, "message_time"), CUSTOMER_ATTRIBUTES)
+
+
 @job
 def enrich_json_with_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON-topic transactions enriched from the current customer table."""

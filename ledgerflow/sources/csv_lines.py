@@ -63,19 +63,19 @@ def parse_date_time(field: Column) -> Column:
     return F.when(field.rlike(DATE_TIME) & base.isNotNull(), stamp)
 
 
-def _body(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") != 1).withColumn("_f", split_fields(F.col("line")))
+def _body(lines: DataFrame, headers: bool) -> DataFrame:
+    return (lines if headers else lines.where(F.col("line_no") != 1)).withColumn("_f", split_fields(F.col("line")))
 
 
 def _field(i: int) -> Column:
     return F.get("_f", F.lit(i))
 
 
-def typed_transactions(lines: DataFrame) -> DataFrame:
-    """Every non-header line with its typed fields and ``reason``: null when
+def typed_transactions(lines: DataFrame, headers: bool = False) -> DataFrame:
+    """Every line (header lines only with ``headers``) with its typed fields and ``reason``: null when
     accepted, else 'short', 'bad_number' or 'bad_time' (first that applies)."""
     p = TRANSACTION_POSITIONS
-    body = _body(lines)
+    body = _body(lines, headers)
     amount, balance = parse_decimal(_field(p["amount"])), parse_decimal(_field(p["balance"]))
     event_time = parse_date_time(_field(p["event_time"]))
     reason = (F.when(F.size("_f") < TRANSACTION_MIN_FIELDS, F.lit("short"))
@@ -90,11 +90,11 @@ def typed_transactions(lines: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
-def typed_customers(lines: DataFrame) -> DataFrame:
-    """Every non-header customer line with its fields and ``reason`` ('short'
+def typed_customers(lines: DataFrame, headers: bool = False) -> DataFrame:
+    """Every customer line (header lines only with ``headers``) with its fields and ``reason`` ('short'
     or null).  ``full_name`` joins the three name parts with single spaces."""
     p = CUSTOMER_POSITIONS
-    body = _body(lines)
+    body = _body(lines, headers)
     cols = {name: _field(i) for name, i in p.items()}
     cols["full_name"] = F.concat_ws(" ", *[_field(i) for i in CUSTOMER_NAME_PARTS])
     order = ["customer_id", "sex", "social", "full_name", "phone", "email", "address1", "address2", "city",

@@ -19,6 +19,7 @@ from ledgerflow.schemas import CUSTOMER_FIELDS, TRANSACTION_FIELDS
 
 TRANSACTION_TOPIC = "txn_topic"
 CUSTOMER_TOPIC = "customer_topic"
+CUSTOMER_HISTORY_TOPIC = "customer_history_topic"
 JSON_TOPIC = "txn_json_topic"
 TRANSACTION_CSV = "txn_csv"
 CUSTOMER_CSV = "customer_csv"

@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["txn_topic", "customer_topic", "txn_json_topic", "txn_csv", "customer_csv"]
+TABLES = ["txn_topic", "customer_topic", "txn_json_topic", "txn_csv", "customer_csv",
+          "customer_history_topic"]
 
 
 def duck(sql: str, base_dir: str) -> pd.DataFrame:
