@@ -1,81 +1,81 @@
-"""Removing passages that a document shares with an earlier one, by aligning the two line by line.
+"""Removing passages that a document shares with an earlier one.
 
-A shared line leads a document to the earliest one that has it.  So a line in
-a million documents makes a million pairs, not a million squared.  Each pair is
-aligned with patience diff: lines that are unique on both sides and in the same
-order anchor the alignment, which grows from there.
+A passage is found by the short runs of lines it consists of: from each of its
+lines on, or up to it, the shortest run with enough words lies within the
+passage.  So each document yields at most two runs a line, and a run that an
+earlier document has too is deleted wherever it stands.  A run in a million
+documents makes a million rows, not a million squared.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import free_name, lookup, stored
 
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
+AT_ONCE = 256
 
-def aligned_lines(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Positions (in ``a``, in ``b``) of the lines that patience diff matches, in order."""
-    found, todo = [], [(0, len(a), 0, len(b))]
-    while todo:
-        a0, a1, b0, b1 = todo.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            found.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            found.append((a1, b1))
-        if a0 == a1 or b0 == b1:
-            continue
-        in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        where = {h: i for i, h in enumerate(a[a0:a1], a0) if in_a[h] == 1}
-        anchors = [(where[h], j) for j, h in enumerate(b[b0:b1], b0) if in_b[h] == 1 and h in where]
-        tails: list[int] = []  # the longest run of anchors that rises on both sides
-        ends: list[int] = []
-        before = []
-        for n, (i, _) in enumerate(anchors):
-            k = bisect_left(tails, i)
-            before.append(ends[k - 1] if k else -1)
-            tails[k:k + 1], ends[k:k + 1] = [i], [n]
-        n, chain = (ends[-1] if ends else -1), []
-        while n >= 0:
-            chain.append(anchors[n])
-            n = before[n]
-        if chain:
-            edge = (a1, b1)
-            for i, j in chain:
-                todo.append((i, edge[0], j, edge[1]))
-                edge = (i, j)
-            todo.append((a0, edge[0], b0, edge[1]))
-    return sorted(found)
-
-
-def _common_blocks(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the power of 0 to n - 1, modulo 2^64."""
+    factors = np.full(n, base, dtype=np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+def shortest_runs(lines: np.ndarray, words: np.ndarray, sizes: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+    """Document, first line, last line and hash of the shortest runs with ``least_words`` words.
+
+    ``lines`` (hashes) and ``words`` (counts) hold the documents one after the
+    other, ``sizes`` their numbers of lines.  There is a run from each line on
+    and one up to each line, if the document has enough words there.
+    """
+    n, least = len(lines), max(least_words, 1)
+    at, doc = np.arange(n), np.repeat(np.arange(len(sizes)), sizes)
+    ends = np.cumsum(sizes)
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    last = np.searchsorted(total, total[:-1] + least, "left") - 1
+    first = np.searchsorted(total, total[1:] - least, "right") - 1
+    onward = last < ends[doc]
+    upto = first >= (ends - sizes)[doc]
+    upto[upto] = last[first[upto]] != at[upto]  # the others are among the first kind
+    first, last = np.concatenate([at[onward], first[upto]]), np.concatenate([last[onward], at[upto]])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.astype(np.int64).view(np.uint64) * _powers(BASE, n))])
+    run = (sums[last + 1] - sums[first]) * _powers(pow(BASE, -1, 1 << 64), n)[first]
+    start = (ends - sizes)[doc[first]]
+    return doc[first], first - start, last - start, run.view(np.int64)
+
+
+def _runs(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in batches:
-            ids, starts, ends = [], [], []
-            for row in range(batch.num_rows):
-                doc, mine, words, theirs = (batch.column(c)[row].as_py() for c in ("id", "lines", "words", "earlier"))
-                pairs = aligned_lines(theirs, mine)
-                at = 0
-                while at < len(pairs):
-                    end = at + 1
-                    while end < len(pairs) and pairs[end] == (pairs[end - 1][0] + 1, pairs[end - 1][1] + 1):
-                        end += 1
-                    first, last = pairs[at][1], pairs[end - 1][1]
-                    if sum(words[first: last + 1]) >= least_words:
-                        ids.append(doc), starts.append(first), ends.append(last)
-                    at = end
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()),
-                                              pa.array(ends, pa.int32())], ["id", "first", "last"])
+            for at in range(0, batch.num_rows, AT_ONCE):
+                part = batch.slice(at, AT_ONCE)
+                lines, words = part.column("lines"), part.column("words")
+                doc, first, last, hashed = shortest_runs(lines.flatten().to_numpy(), words.flatten().to_numpy(),
+                                                         lines.value_lengths().to_numpy(), least_words)
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(doc)), pa.array(first, pa.int32()),
+                                                  pa.array(last, pa.int32()), pa.array(hashed)], ["id", "first", "last", "run"])
     return run
 
 
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, whether its lines are in one of the runs, up to the last that is."""
+    for batch in batches:
+        marks = []
+        for runs in batch.column("runs"):
+            first, last = (runs.values.field(c).to_numpy() for c in ("first", "last"))
+            edges = np.bincount(first, minlength=last.max() + 2) - np.bincount(last + 1)
+            marks.append(np.cumsum(edges)[:-1] > 0)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(marks, pa.list_(pa.bool_()))], ["id", "gone"])
+
+
 def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 20) -> DataFrame:
     """``docs`` with ``text`` freed from passages that an earlier document has too, and ``removed_lines``.
 
@@ -89,26 +89,21 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     column ``removed_lines``, the new one gets an underscore.
     """
     cut = lambda c: F.split(c, "\n")
-    lines = stored(docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).cast("long").alias("id"), cut(F.col(text)).alias("all")).select(
-        "id", F.transform("all", lambda x: F.xxhash64(F.rtrim(x))).alias("lines"),
-        F.transform("all", lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+"))).alias("words")), "lines")
-    each = lines.select("id", F.explode(F.arrays_zip("lines", "words")).alias("x")).where("x.words > 0").select(
-        "id", F.col("x.lines").alias("line"))
-    shared = stored(each.groupBy("line").agg(F.min("id").alias("owner"), F.max("id").alias("latest"),
-                                             F.count(F.lit(1)).alias("n")).where("owner < latest").drop("latest"), "shared-lines")
-    pairs = stored(lookup(each, shared, "line", "n").where("owner < id").select("id", "owner").distinct(), "pairs")
-    partners = pairs.groupBy("owner").agg(F.count(F.lit(1)).alias("n"))
-    earlier = lines.groupBy(F.col("id").alias("owner")).agg(F.max("lines").alias("earlier")).join(partners, "owner")
-    both = lookup(pairs, stored(earlier, "earlier-lines"), "owner", "n", hot_keys=1_000).join(lines, "id")
-    blocks = both.select("id", "lines", "words", "earlier").mapInArrow(
-        _common_blocks(least_words), "id long, first int, last int")
-    gone = blocks.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("gone"))
+    lines = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).cast("long").alias("id"), F.transform(cut(F.col(text)), lambda x: F.rtrim(x)).alias("all")).select(
+        "id", F.transform("all", lambda x: F.xxhash64(x)).alias("lines"),
+        F.transform("all", lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+"))).alias("words"))
+    runs = stored(lines.mapInArrow(_runs(least_words), "id long, first int, last int, run long"), "runs")
+    shared = stored(runs.groupBy("run").agg(F.min("id").alias("owner"), F.max("id").alias("latest"),
+                                            F.count(F.lit(1)).alias("n")).where("owner < latest").drop("latest"), "shared-runs")
+    repeated = lookup(runs, shared, "run", "n").where("owner < id")
+    gone = repeated.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs")).mapInArrow(
+        _marked, "id long, gone array<boolean>")
 
     removed = free_name(docs, "removed_lines")
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     joined = docs.select(own, F.col(key).cast("long").alias("id")).join(gone, "id", "left")
-    kept = F.filter(cut(F.col(f"doc.`{text}`")), lambda _, i: ~F.exists("gone", lambda g: (i >= g["first"]) & (i <= g["last"])))
+    kept = F.filter(cut(F.col(f"doc.`{text}`")), lambda _, i: ~F.coalesce(F.get("gone", i), F.lit(False)))
     edited = joined.withColumn("kept", F.when(F.col("gone").isNotNull(), kept))
     columns = [F.coalesce(F.array_join("kept", "\n"), F.col("doc.`%s`" % c)).alias(c) if c == text else F.col(f"doc.`{c}`")
                for c in docs.columns]

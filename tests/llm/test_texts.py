@@ -12,7 +12,7 @@ from ledgerflow.llm.curve_packing import WordTokenizer, hilbert_key, pack_docume
 from ledgerflow.llm.hidden_markov import score_texts
 from ledgerflow.llm.html_layout import extract_text, visible_text
 from ledgerflow.llm.language_crf import fit_languages, identify_languages
-from ledgerflow.llm.line_dedup import aligned_lines, remove_shared_passages
+from ledgerflow.llm.line_dedup import remove_shared_passages
 from ledgerflow.llm.ngram_join import similar_texts
 from ledgerflow.llm.temperature_mixing import mix_sources
 
@@ -67,9 +67,34 @@ def test_languages_held_out_and_code_switched(spark):
     assert {r.lang for r in identify_languages(odd, None).collect()} == {"und"}
 
 
-def test_patience_alignment():
-    assert aligned_lines([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 1), (2, 2), (3, 4)]
-    assert aligned_lines([], [1]) == [] and aligned_lines([5, 5], [5, 5]) == [(0, 0), (1, 1)]
+def without_shared(spark, texts, least_words=20):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in remove_shared_passages(docs, least_words=least_words).orderBy("doc_id").collect()]
+
+
+def test_shared_lines_between_others(spark):
+    assert without_shared(spark, ["1\n2\n3\n4", "9\n2\n3\n8\n4"], 1)[1] == "9\n8"
+    assert without_shared(spark, ["", "1"], 1) == ["", "1"] and without_shared(spark, ["5\n5", "5\n5"], 1) == ["5\n5", ""]
+
+
+def test_passage_that_the_earlier_document_repeats_or_has_elsewhere(spark):
+    p, q = text("en", 25, 5), text("de", 12, 6) + "\n\n" + text("de", 12, 7)
+    assert without_shared(spark, [f"x\n{p}\ny\n{p}\nz", f"u\n{p}\nv"])[1] == "u\nv"
+    assert without_shared(spark, [f"{p}\nx\n{q}", f"{q}\ny\n{p}"])[1] == "y"
+
+
+def test_shared_passages_equal_brute_force(spark):
+    random = np.random.default_rng(8)
+    lines = ["", "a", "b c", "d e f", "g h i j k", "l m n o p q"]
+    docs = [[lines[k] for k in random.integers(0, len(lines), random.integers(1, 14))] for _ in range(300)]
+    seen, want = set(), []
+    for doc in docs:
+        runs = {(i, j): tuple(doc[i:j]) for i in range(len(doc)) for j in range(i + 1, len(doc) + 1)
+                if len(" ".join(doc[i:j]).split()) >= 12}
+        gone = {k for (i, j), run in runs.items() if run in seen for k in range(i, j)}
+        want.append("\n".join(line for k, line in enumerate(doc) if k not in gone))
+        seen |= set(runs.values())
+    assert without_shared(spark, ["\n".join(doc) for doc in docs], 12) == want
 
 
 def test_shared_passages_go_from_the_later_document(spark):
