@@ -83,6 +83,13 @@ def test_passage_that_the_earlier_document_repeats_or_has_elsewhere(spark):
     assert without_shared(spark, [f"{p}\nx\n{q}", f"{q}\ny\n{p}"])[1] == "y"
 
 
+def test_passage_whose_lines_have_other_first_owners(spark):
+    lines = [text("en", 15, s) for s in range(4)]
+    passage = "\n".join([*lines, "end"])
+    found = without_shared(spark, [*lines, f"a\n{passage}\nb", f"c\n{passage}\nd"])
+    assert found == [*lines, f"a\n{passage}\nb", "c\nd"]
+
+
 def test_shared_passages_equal_brute_force(spark):
     random = np.random.default_rng(8)
     lines = ["", "a", "b c", "d e f", "g h i j k", "l m n o p q"]
