@@ -20,6 +20,7 @@ from ledgerflow.llm.storage import free_name, lookup, stored
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 AT_ONCE = 256
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -90,7 +91,7 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     cut = lambda c: F.split(c, "\n")
     lines = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).cast("long").alias("id"), F.transform(cut(F.col(text)), lambda x: F.rtrim(x)).alias("all")).select(
+        F.col(key).cast("long").alias("id"), F.transform(cut(F.col(text)), lambda x: F.btrim(x, F.lit(WHITE_SPACE))).alias("all")).select(
         "id", F.transform("all", lambda x: F.xxhash64(x)).alias("lines"),
         F.transform("all", lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+"))).alias("words"))
     runs = stored(lines.mapInArrow(_runs(least_words), "id long, first int, last int, run long"), "runs")

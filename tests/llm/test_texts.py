@@ -104,6 +104,11 @@ def test_shared_passages_equal_brute_force(spark):
     assert without_shared(spark, ["\n".join(doc) for doc in docs], 12) == want
 
 
+def test_white_space_at_line_ends_does_not_count(spark):
+    first, second = text("en", 15, 5), text("en", 15, 6)
+    assert without_shared(spark, [f"a\n{first}\n{second}\nb", f"c\r\n\t{first}\r\n\u00a0 {second} \t\r\nd"])[1] == "c\r\nd"
+
+
 def test_shared_passages_go_from_the_later_document(spark):
     passage = "\n".join(text("en", 15, s) for s in (5, 6))
     docs = spark.createDataFrame([(1, f"own one\n{passage}\nmore"), (2, f"own two\n{passage}"), (3, "own one\nclean"),
