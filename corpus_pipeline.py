@@ -28,13 +28,14 @@ LEAST_SHARE = 0.35
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters, and those in which no language has LEAST_SHARE of the words.
 
-    The model learns from the documents that have a ``lang``.
+    The model learns from the documents that have a ``lang``.  If none has, every text with a letter stays.
     """
     model = fit_languages(docs, "doc_id", "text", "lang")
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct("*").alias("doc"), "text")
     found = identify_languages(whole, model, key="doc")
-    accepted = F.col("lang") != "und" if model is None else (F.col("lang") != "und") & (F.col("score") >= LEAST_SHARE)
-    return found.where(accepted).select("id.*")
+    return found.where((F.col("lang") != "und") & (F.col("score") >= LEAST_SHARE)).select("id.*")
 
 
 @job
