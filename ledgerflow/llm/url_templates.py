@@ -1,9 +1,10 @@
 """URL filter: expert rules first, then a learned tree of path templates.
 
 Each host has a tree of path segments.  Digits within a segment are written as
-``#``.  Below one node, segments that take many different values become ``*``;
-segments whose labelled pages have much the same share of bad ones become
-``~``; segments without labelled pages become ``?``.  What remains is a
+``#``.  Below one node, segments without labelled pages become ``?``; segments
+whose labelled pages have much the same share of bad ones as the node become
+``~``.  If a node has many segments, the others are grouped by that share in
+tenths, ``*0`` to ``*10``; else they keep their names.  What remains is a
 template such as ``example.net/~/#``.  A template is rejected when the smoothed
 share of bad pages among its labelled ones is high.
 """
@@ -59,7 +60,7 @@ def judge_urls(pages: DataFrame, key: str, url: str = "url", rules: tuple[Rule,
 
     Pages that a rule judges are the labelled ones from which templates learn.
     ``depth`` segments are told apart, the rest of a path is ``**``.  A node
-    with more than ``most_children`` different segments gets a wildcard.  A
+    with more than ``most_children`` different segments keeps none of their names.  A
     template is blocked when ``(bad + 1) / (labelled + 2)`` reaches
     ``least_purity``, so a template without labelled pages is allowed.
 
@@ -99,8 +100,9 @@ def _grow(tree: DataFrame, most_children: int) -> DataFrame:
         F.count(F.lit(1)).alias("children"), (F.sum("bad") / F.nullif(F.sum("labelled"), F.lit(0))).alias("usual"))
     own = F.col("bad") / F.nullif(F.col("labelled"), F.lit(0))
     error = F.sqrt(F.col("usual") * (1 - F.col("usual")) / F.nullif(F.col("labelled"), F.lit(0)))
-    token = (F.when(F.col("children") > most_children, "*").when(F.col("labelled") == 0, "?")
-             .when(F.abs(own - F.col("usual")) <= 2 * error, "~").otherwise(F.col("segment")))
+    tenths = F.round(10 * own).cast("int").cast("string")
+    token = (F.when(F.col("labelled") == 0, "?").when(F.abs(own - F.col("usual")) <= 2 * error, "~")
+             .when(F.col("children") > most_children, F.concat(F.lit("*"), tenths)).otherwise(F.col("segment")))
     named = lookup(children, family.withColumn("weight", F.col("children")), "template", "weight").select(
         "child", "shapes", F.concat_ws("/", "template", token).alias("grown"))
     with_segment = lookup(tree.where("segment is not null"), stored(named, "url-names"), "child", "shapes")

@@ -78,3 +78,15 @@ def test_rules_win_and_templates_learn(spark):
     learned = {r.page_id: r.verdict for r in judge_urls(ads, "page_id", rules=rules).collect()}
     assert learned[79] == "block" and learned[78] == "allow" and len(learned) == 80
     assert judge_urls(pages.where("false"), "page_id").count() == 0
+
+
+def test_unlabelled_sections_of_a_wide_site_stay_allowed(spark):
+    names = [a + b for a in "abcde" for b in "vwxyz"]
+    urls = [f"http://w.net/{section}/{name}" for section in ["es", "fr", *names] for name in names]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(pages, "page_id").collect()
+    assert {r.path.split("/")[1] for r in found if r.verdict == "block"} == {"es", "fr"} and len(found) == len(urls)
+    rules = tuple(Rule("block" if name < "c" else "allow", "w.net", f"/{name}/") for name in names[:20])
+    templates = {r.path.split("/")[1]: r.template.split("/")[1] for r in judge_urls(pages, "page_id", rules=rules).collect()}
+    assert {templates[n] for n in names[:10]} == {"*10"} and {templates[n] for n in names[10:20]} == {"*0"}
+    assert {templates[n] for n in ["es", "fr", *names[20:]]} == {"?"}
