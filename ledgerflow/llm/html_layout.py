@@ -31,9 +31,20 @@ SCOPES = frozenset("table td th caption button object template html".split())
 WIDEST = 60
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.S)
-HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])(?!\s*=\s*[\"']?until-found)", re.I)
-HIDING_STYLE = re.compile(r"style\s*=\s*(?:\"[^\"]*|'[^']*|\S*?)(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-COLSPAN = re.compile(r"colspan\s*=\s*[\"']?(\d{1,3})", re.I)
+ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*+=\s*+(\"[^\"]*\"|'[^']*'|\S*))?")
+HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))(?![\w-])", re.I)
+
+
+def parsed(attributes: str) -> dict[str, str]:
+    """Values by lower-case name, without quotes; the first counts if a name is repeated."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), unescape(value[1:-1] if value[:1] in ("'", '"') and value[-1] == value[0] else value))
+    return found
+
+
+def hides(attributes: dict[str, str]) -> bool:
+    return attributes.get("hidden", "until-found").lower() != "until-found" or bool(HIDING_STYLE.search(attributes.get("style", "")))
 
 
 class Flow:
@@ -153,13 +164,13 @@ class Page:
         while found and len(self.open) > found:
             self._close_top()
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, source: str) -> None:
         if tag in IMPLIED_END:
             self._close_until(*IMPLIED_END[tag])
         if tag in CLOSES_P:
             self._close_until(frozenset(("p",)), SCOPES)
-        hidden = self.open[-1].hidden or tag in UNSEEN or bool(attributes) and (
-            bool(HIDDEN.search(re.sub(r"=\s*(\"[^\"]*\"|'[^']*')", "=", attributes))) or bool(HIDING_STYLE.search(attributes)))
+        attributes = parsed(source) if source else {}
+        hidden = self.open[-1].hidden or tag in UNSEEN or hides(attributes)
         if not hidden:
             if tag == "br":
                 self.flow.end_line() if self.flow.line else self.flow.lines.append("")
@@ -182,7 +193,7 @@ class Page:
                 table.rows.append([])
         elif tag in ("td", "th"):
             e.flow, self.flow = self.flow, Flow()
-            span = COLSPAN.search(attributes)
+            span = re.match(r"\s*(\d{1,3})", attributes.get("colspan", ""))
             e.span = max(1, int(span[1])) if span else 1
         self.count[tag] += 1
         self.open.append(e)
