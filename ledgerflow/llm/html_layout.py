@@ -5,14 +5,15 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html import unescape
+from html import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("audio canvas datalist head iframe math noembed noframes object script style svg template title video".split())
+UNSEEN = frozenset("audio canvas datalist head iframe noembed noframes object script style template title video".split())
+UNSEEN_IN = {"desc": "svg", "metadata": "svg", "annotation": "math", "annotation-xml": "math"}
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
 SPACED = frozenset("blockquote dl fieldset figure form h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 BLOCKS = SPACED | frozenset("address article aside body center dd details dialog dir div dt figcaption footer header "
@@ -26,6 +27,7 @@ IMPLIED_END = {
     "optgroup": ("optgroup option", "select"), "body": ("head", "html"),
 }
 IMPLIED_END = {tag: (frozenset(a.split()), frozenset(b.split())) for tag, (a, b) in IMPLIED_END.items()}
+TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
 CLOSES_P = BLOCKS - frozenset("body html tr caption option legend summary".split())
 SCOPES = frozenset("table td th caption button object template html".split())
 WIDEST = 60
@@ -146,7 +148,7 @@ class Page:
                 self.flow.write(line, True)
                 self.flow.end_line()
             self.flow.blank = True
-        elif e.tag in BLOCKS:
+        elif e.tag in BLOCKS or e.tag == "text" and self.count["svg"]:
             self.flow.end_line(e.tag in SPACED)
             if e.tag in ("ul", "ol"):
                 self.flow.indent = self.flow.indent[2:]
@@ -164,19 +166,33 @@ class Page:
         while found and len(self.open) > found:
             self._close_top()
 
+    def foreign(self) -> bool:
+        """Whether an svg or math element is open, in which ``<x/>`` has no content."""
+        return self.count["svg"] + self.count["math"] > 0
+
+    def _stray(self, tag: str) -> bool:
+        """Browsers pass over the tags of table parts outside a table and show what is in them; here it gets its own line."""
+        if tag not in TABLE_PARTS or self.count["table"]:
+            return False
+        if not self.open[-1].hidden:
+            self.flow.end_line()
+        return True
+
     def start(self, tag: str, source: str) -> None:
+        if self._stray(tag):
+            return
         if tag in IMPLIED_END:
             self._close_until(*IMPLIED_END[tag])
         if tag in CLOSES_P:
             self._close_until(frozenset(("p",)), SCOPES)
         attributes = parsed(source) if source else {}
-        hidden = self.open[-1].hidden or tag in UNSEEN or hides(attributes)
+        hidden = self.open[-1].hidden or tag in UNSEEN or hides(attributes) or tag in UNSEEN_IN and self.count[UNSEEN_IN[tag]] > 0
         if not hidden:
             if tag == "br":
                 self.flow.end_line() if self.flow.line else self.flow.lines.append("")
-            elif tag in BLOCKS:
+            elif tag in BLOCKS or tag == "text" and self.count["svg"]:
                 self.flow.end_line(tag in SPACED)
-        if tag in VOID:
+        if tag in VOID or source.endswith("/") and (tag in ("svg", "math") or self.foreign()):
             return
         e = Element(tag, hidden)
         if tag == "li" and not hidden:
@@ -199,7 +215,7 @@ class Page:
         self.open.append(e)
 
     def end(self, tag: str) -> None:
-        if not self.count[tag]:
+        if self._stray(tag) or not self.count[tag]:
             return
         stop = frozenset() if tag in SCOPES else SCOPES - {"html"}
         for i in range(len(self.open) - 1, 0, -1):
@@ -231,7 +247,12 @@ def visible_text(html: str | None) -> str | None:
         at = token.end()
         tag = token[2]
         if tag is None:
-            if not token[0].startswith(("<!", "<?")):
+            if token[0].startswith("<![CDATA[") and page.foreign():
+                close = html.find("]]>", token.start())
+                close = size if close < 0 else close
+                page.text(escape(html[token.start() + 9:close]))
+                at = close + 3
+            elif not token[0].startswith(("<!", "<?")):
                 page.text(token[0])
             continue
         tag = tag.lower()
@@ -239,7 +260,7 @@ def visible_text(html: str | None) -> str | None:
             page.end(tag)
             continue
         page.start(tag, token[3])
-        if tag in RAW:  # its content holds no markup
+        if tag in RAW and not (token[3].endswith("/") and page.foreign()):  # its content holds no markup
             lower = lower or html.translate(ASCII_LOWER)
             close = lower.find("</" + tag, at)
             close = size if close < 0 else close
@@ -264,7 +285,8 @@ def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") ->
 
     Blocks are on lines of their own, with a blank line around paragraphs,
     headings, lists and tables.  List items have a dash or their number.  Table
-    cells stand in columns.  Scripts, styles, comments, the head, and elements
+    cells stand in columns.  Formulas give their characters in order, drawings
+    their texts line by line.  Scripts, styles, comments, the head, and elements
     hidden by attribute or inline style are left out; nothing else is.
 
     Null html gives null text, an empty page an empty text.  Repeated rows and

@@ -6,3 +6,15 @@ def test_only_an_attribute_named_hidden_hides():
         assert visible_text(f"<div {shown}>text</div>") == "text", shown
     for unseen in ("hidden", "class=a HIDDEN", "hidden=''", "id=a hidden=hidden", "style=display:none", "style='color:red; visibility : hidden'"):
         assert visible_text(f"<div {unseen}>text</div>seen") == "seen", unseen
+
+
+def test_cells_outside_a_table_are_shown():
+    assert visible_text("<table><tr><td>a</table><td>text</td>more") == "a\n\ntext\nmore"
+    assert visible_text("<tr><td>a<td>b</tr><div hidden><td>c</div>d") == "a\nb\nd"
+
+
+def test_formulas_and_drawings_are_shown():
+    assert visible_text("let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>tex</annotation></math> be") == "let x=2 be"
+    drawing = "<svg><title/><desc>no</desc><path d='M0'/><text>one</text><text><![CDATA[a>b]]></text><style>no</style></svg>"
+    assert visible_text(f"<p>in {drawing} out") == "in\none\na>b\nout"
+    assert visible_text("<svg/><title>no</title><![CDATA[no]]>a") == "a"
