@@ -85,7 +85,7 @@ def test_passage_that_the_earlier_document_repeats_or_has_elsewhere(spark):
 
 def test_passage_whose_lines_have_other_first_owners(spark):
     lines = [text("en", 15, s) for s in range(4)]
-    passage = "\n".join([*lines, "end"])
+    passage = "\n".join(lines)
     found = without_shared(spark, [*lines, f"a\n{passage}\nb", f"c\n{passage}\nd"])
     assert found == [*lines, f"a\n{passage}\nb", "c\nd"]
 
