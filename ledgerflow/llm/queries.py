@@ -14,6 +14,7 @@ from ledgerflow.llm.html_layout import extract_text
 from ledgerflow.llm.language_crf import fit_languages, identify_languages
 from ledgerflow.llm.line_dedup import remove_shared_passages
 from ledgerflow.llm.ngram_join import similar_texts
+from ledgerflow.llm.piece_merges import encode_texts
 from ledgerflow.llm.temperature_mixing import mix_sources
 from ledgerflow.llm.url_templates import judge_urls
 from ledgerflow.llm.vantage_trees import nearest
@@ -44,6 +45,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset")
 
 
+@job
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with checksums of their ids and of the text they decode to."""
+    found = encode_texts(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 @job
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mixture: which copies of which documents go into which block."""
