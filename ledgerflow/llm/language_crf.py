@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.chains import forward_backward
@@ -184,3 +184,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, key: str =
         nothing = F.array().cast("array<struct<lang:string,words:int>>")
         return rows.select("id", F.lit("und").alias("lang"), F.lit(0.0).alias("score"), nothing.alias("runs"))
     return rows.mapInArrow(_labelled(model), kind)
+
+
+def language_column(model: LanguageModel, text: str = "text") -> Column:
+    """``lang`` and ``score`` of a text as a struct, as in ``identify_languages``; only the text is sent to Python."""
+    label = _labelled(model)
+
+    @F.arrow_udf("lang string, score double")
+    def found(texts: pa.Array) -> pa.Array:
+        parts = list(label([pa.RecordBatch.from_arrays([pa.nulls(len(texts)), texts], ["id", "text"])]))
+        columns = [pa.concat_arrays([p.column(c) for p in parts]) if parts else pa.array([], t)
+                   for c, t in (("lang", pa.string()), ("score", pa.float64()))]
+        return pa.StructArray.from_arrays(columns, ["lang", "score"])
+
+    return found(F.col(text))

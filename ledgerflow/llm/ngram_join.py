@@ -225,13 +225,18 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     named = shared.join(group.select(F.col("node").alias("set"), F.col("component").alias("g")), "set", "left").join(
         group.select(F.col("node").alias("centre"), F.col("component").alias("cg")), "centre", "left").join(
         kinds.select("set", "n", "folded"), "set")
+    # Two sets that have many signatures in common meet in the first of them, and seldom again: later, the same
+    # signatures have just gone before in both.
+    by_set = Window.partitionBy("set").orderBy("signature")
+    before = F.array_compact(F.array(*[F.lag("signature", i).over(by_set) for i in range(1, 5)]))
     named = stored(named.select("signature", "set", "n", "folded", F.coalesce("g", "set").alias("g"),
-                                F.coalesce("cg", "centre").alias("cg")), "grouped-signatures")
+                                F.coalesce("cg", "centre").alias("cg"), before.alias("before")), "grouped-signatures")
     x, y = named.where("g <> cg").alias("x"), named.alias("y")
     changes = sum(F.bit_count(F.col("x.folded")[i].bitwiseXOR(F.col("y.folded")[i])) for i in range(4))
     near = ((100 + percent) * changes <= (100 - percent) * (F.col("x.n") + F.col("y.n"))) & (
         100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-    left = x.join(y, F.expr("x.signature = y.signature and x.g <> y.g and (y.g = y.cg or x.set < y.set)") & near).select(
+    left = x.join(y, F.expr("x.signature = y.signature and x.g <> y.g and (y.g = y.cg or x.set < y.set)") & near
+                  & ~F.arrays_overlap("x.before", "y.before")).select(
         F.col("x.set").alias("a"), F.col("y.set").alias("b"))
     links = links.unionByName(linked(left))
 
