@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.curve_packing import pack_documents
-from ledgerflow.llm.language_crf import fit_languages, identify_languages
+from ledgerflow.llm.language_crf import fit_languages, language_column
 from ledgerflow.llm.line_dedup import remove_shared_passages
 from ledgerflow.llm.ngram_join import similar_texts
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import free_name, stored
 from ledgerflow.llm.temperature_mixing import mix_sources
 from ledgerflow.session import job
 
@@ -33,9 +33,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = fit_languages(docs, "doc_id", "text", "lang")
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    whole = docs.select(F.struct("*").alias("doc"), "text")
-    found = identify_languages(whole, model, key="doc")
-    return found.where((F.col("lang") != "und") & (F.col("score") >= LEAST_SHARE)).select("id.*")
+    found = free_name(docs, "found")
+    known = (F.col(f"{found}.lang") != "und") & (F.col(f"{found}.score") >= LEAST_SHARE)
+    return docs.withColumn(found, language_column(model)).where(known).select(docs.columns)
 
 
 @job
