@@ -75,6 +75,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def rename_folder(spark: SparkSession, written: str, target: str) -> None:
+    """Give a folder that this run has written its final name; a ``target`` that exists is an error."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path(target)) or not files.rename(path(written), path(target)):
+        raise OSError(f"could not rename {written} to {target}")
+
+
 def job(fn):
     """Mark a plan function ``f(spark, data_dir, ...)``: the session gets the
     job settings (UTC, adaptive execution, state store) before the plan is

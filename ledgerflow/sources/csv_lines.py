@@ -12,7 +12,9 @@ other field is taken as written.  A trailing carriage return is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+
+from ledgerflow.session import new_work_dir
 
 # One field, preceded by its comma: a quoted field (closed right before the
 # next comma or the end), else everything up to the next comma.
@@ -111,16 +113,29 @@ def rejected(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
 
 
-def read_text_lines(spark, paths: str | list[str]) -> DataFrame:
-    """CSV files on storage as ``(path, line_no, line)``.
+def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text files of any size as ``(path, line_no, start_byte, line)``.
+
+    Spark divides large files among many tasks, none of which knows how many
+    lines come before its part.  So the lines are written once to the shared
+    folder with the part of the file they come from; the lines and bytes per
+    part, added up along each file, then say where each part begins.
 
-    Each file is read whole by one task (a line number needs every earlier
-    line of its file), so many files load in parallel; a single huge file
-    should be split before it lands.
+    Only a line feed ends a line, and the end of a file is not a further line.
+    A carriage return stays in the text, a byte order mark does not.
     """
-    raw = spark.read.text(paths, wholetext=True).withColumn("path", F.input_file_name())
-    parts = F.split(F.col("value"), "\n")
-    # A final newline ends the last line rather than starting an empty one.
-    parts = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    lines = raw.select("path", F.posexplode(parts).alias("_i", "line"))
-    return lines.select("path", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+    folder = new_work_dir(spark, "text-lines")
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    raw.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_part"),
+               F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")).write.parquet(folder)
+    lines = spark.read.schema("path string, _part long, _at long, line string").parquet(folder)
+    size = F.octet_length("line") + F.lit(1).cast("long")
+    earlier = Window.partitionBy("path").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("path", "_part").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).select(
+        "path", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_lines"),
+        F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("_bytes"))
+    within = Window.partitionBy("path", "_part").orderBy("_at")
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = lines.withColumns({"_n": F.row_number().over(within), "_end": F.sum(size).over(upto)}).join(parts, ["path", "_part"])
+    return placed.select("path", (F.col("_lines") + F.col("_n")).alias("line_no"),
+                         (F.col("_bytes") + F.col("_end") - size).alias("start_byte"), "line")
