@@ -25,7 +25,7 @@ _K, _SIDE, _VER = "_k", "_side", "_ver"
 
 def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_key: Column, version: Column,
                 order: str = "seq", latest: str = "latest", first: str = "first_version",
-                last_miss: str = "last_miss", chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
+                last_miss: str = "last_miss", chunk: int | None = DEFAULT_CHUNK, tie: str | None = None) -> DataFrame:
     """Add ``latest``, ``first`` (both of the type of ``version``) and
     ``last_miss`` to ``facts``.
 
@@ -37,19 +37,25 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     never matches.  Copies of a message (same ``order`` on the same side)
     count once.  On equal ``order`` values the changelog row counts as
     earlier.
+
+    If different messages can have equal ``order`` values, as with times,
+    ``tie`` names a column of both inputs that tells them apart: of such
+    changelog rows the one with the greatest ``tie`` is the latest, and only rows that
+    share it too are copies.  ``last_miss`` then marks every fact of that ``order`` value.
     """
+    ties = [tie] if tie else []
     fact_cols = facts.columns
     f = facts.withColumn(_K, fact_key)
     keyed = f.where(F.col(_K).isNotNull()).withColumn(_SIDE, F.lit(1))
     log = (changelog.withColumn(_K, log_key).where(F.col(_K).isNotNull())
-           .select(_K, F.lit(0).alias(_SIDE), F.col(order), version.alias(_VER)))
+           .select(_K, F.lit(0).alias(_SIDE), F.col(order), *ties, version.alias(_VER)))
     both = chunked(keyed.unionByName(log, allowMissingColumns=True), [_K], order, chunk)
 
     part = [_K, CHUNK]
-    inside = Window.partitionBy(*part).orderBy(F.col(order), F.col(_SIDE))
+    inside = Window.partitionBy(*part).orderBy(order, _SIDE, *ties)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_fact = F.col(_SIDE) == 1
-    rows = both.withColumn("_dup", copy_of_previous(inside, order, _SIDE)).where(~F.col("_dup")).drop("_dup")
+    rows = both.withColumn("_dup", copy_of_previous(inside, order, _SIDE, *ties)).where(~F.col("_dup")).drop("_dup")
     rows = rows.withColumns({
         "_in": F.last(_VER, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
         "_chunk_last": F.last(_VER, ignorenulls=True).over(whole),

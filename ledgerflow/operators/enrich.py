@@ -71,6 +71,24 @@ def enrich(transactions: DataFrame, customers: DataFrame, fact_key: Column | Non
     return _rows(looked, "latest", status)
 
 
+def enrich_at_time(transactions: DataFrame, history: DataFrame, chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
+    """One row per transaction with the customer version valid at its ``event_time``.
+
+    That is the version of its id with the greatest ``message_time`` at or
+    before that time, of equal times the one with the greatest ``seq``;
+    arrival order plays no part.  ``valid_from`` is the version's message time.
+    A null id, a null time or no such version is a miss.
+    """
+    at = "_at"
+    facts = transactions.withColumn(at, F.unix_micros("event_time"))
+    versions = history.withColumn(at, F.unix_micros("message_time"))
+    version = F.struct(F.col("seq").alias("customer_seq"), F.col("message_time").alias("valid_from"), *CUSTOMER_ATTRIBUTES)
+    found = asof_latest(facts, versions, F.when(F.col(at).isNotNull(), F.col("customer_id")), F.col("customer_id"), version,
+                        order=at, chunk=chunk, tie="seq")
+    status = F.when(F.col("latest").isNull(), MISSING).otherwise(MATCHED)
+    return found.select("seq", *TRANSACTION_FIELDS, "latest.*", status.alias("status"))
+
+
 def split_missing(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(main output of matched rows, side output of missing rows)."""
     return enriched.where(F.col("status") == MATCHED), enriched.where(F.col("status") == MISSING)

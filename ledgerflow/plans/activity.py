@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerflow.functions.columns import account_key
+from ledgerflow.functions.columns import account_key, week_window
 from ledgerflow.operators import audit, prefix, ranking, routing, windows
+from ledgerflow.operators.intervals import MONEY, paired_before
 from ledgerflow.plans.inputs import transaction_messages, transactions
 from ledgerflow.schemas import TRANSACTION_FIELDS
 from ledgerflow.session import job
@@ -210,3 +211,30 @@ def lateness_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     lag = F.greatest(F.coalesce(F.unix_millis("prior_max") - F.unix_millis("event_time"), F.lit(0)), F.lit(0))
     return ranking.lag_quantiles(tagged.withColumn("lag_ms", lag), ["window_start", "window_end"], "lag_ms",
                                  [0.5, 0.9, 0.99], ["p50_lag_ms", "p90_lag_ms", "p99_lag_ms"])
+
+
+def _sided_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credits and debits, one row per message, with what is needed to add them up."""
+    rows = transaction_messages(spark, base_dir).select("seq", "customer_id", "event_time", "type", "amount")
+    return topics.one_per_seq(routing.sides(rows))
+
+
+@job
+def credits_before_debits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each debit with the credits that its customer got in the day before: money that may only pass through."""
+    sided = _sided_amounts(spark, base_dir)
+    debits = sided.where("side = 'debits'").select("seq", "customer_id", "event_time", "amount")
+    found = paired_before(debits, sided.where("side = 'credits'"), "customer_id", "event_time", "amount", 86_400_000_000)
+    return found.withColumnsRenamed({"pairs": "credits", "total": "credited", "last": "last_credit_seq"})
+
+
+@job
+def weekly_cash_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per window and customer: credits and debits, and the money in and out."""
+    rows = _sided_amounts(spark, base_dir).where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
+    of = lambda side: F.col("side") == side
+    money = lambda side: F.coalesce(F.sum(F.when(of(side), F.col("amount").cast(MONEY))).cast("double"), F.lit(0.0))
+    flow = rows.groupBy(week_window("event_time").alias("_w"), "customer_id").agg(
+        F.count_if(of("credits")).alias("credits"), F.count_if(of("debits")).alias("debits"),
+        money("credits").alias("credit_amount"), money("debits").alias("debit_amount"))
+    return flow.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *flow.columns[1:])

@@ -20,6 +20,13 @@ def enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.enrich(transaction_messages(spark, base_dir), customer_messages(spark, base_dir))
 
 
+@job
+def enrich_at_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction with the customer version valid when it happened, whatever the order of arrival."""
+    history = topics.customer_rows(topics.read_table(spark, base_dir, topics.CUSTOMER_HISTORY_TOPIC), envelope=True)
+    return enrich.enrich_at_time(transaction_messages(spark, base_dir), history)
+
+
 @job
 def buffering_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrichment that also replays a key's last missed transaction once the
