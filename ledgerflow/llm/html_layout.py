@@ -32,7 +32,11 @@ CLOSES_P = BLOCKS - frozenset("body html tr caption option legend summary".split
 SCOPES = frozenset("table td th caption button object template html".split())
 WIDEST = 60
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.S)
+MARKUP = r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(%s)>|[^<]+|<"
+TOKEN = re.compile(MARKUP % r"""(?:[^>"']|"[^"]*"|'[^']*')*+""", re.S)
+# For pages with a tag that doesn't end, or only within quotes: every tag ends at the next ">".
+PLAIN_TOKEN = re.compile(MARKUP % "[^>]*+", re.S)
+TAG = re.compile("</?[a-zA-Z]")
 ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*+=\s*+(\"[^\"]*\"|'[^']*'|\S*))?")
 HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))(?![\w-])", re.I)
 
@@ -237,13 +241,22 @@ class Page:
 
 
 def visible_text(html: str | None) -> str | None:
-    """All text of a page that a browser would show. Never fails; broken markup is read as browsers do, in outline."""
+    """All text of a page that a browser would show. Never fails; broken markup is read as browsers do, in outline.
+
+    From the first tag without an end on, quotes no longer hide a ">"; after the last ">" all is text.
+    """
     if html is None:
         return None
     page, at, size = Page(), 0, len(html)
-    lower = None
+    lower, kind, last_end = None, TOKEN, html.rfind(">")
     while at < size:
-        token = TOKEN.match(html, at)
+        if at > last_end and TAG.match(html, at):
+            page.text(html[at:])
+            break
+        token = kind.match(html, at)
+        if kind is TOKEN and token[0] == "<" and TAG.match(html, at):
+            kind = PLAIN_TOKEN
+            continue
         at = token.end()
         tag = token[2]
         if tag is None:

@@ -18,3 +18,17 @@ def test_formulas_and_drawings_are_shown():
     drawing = "<svg><title/><desc>no</desc><path d='M0'/><text>one</text><text><![CDATA[a>b]]></text><style>no</style></svg>"
     assert visible_text(f"<p>in {drawing} out") == "in\none\na>b\nout"
     assert visible_text("<svg/><title>no</title><![CDATA[no]]>a") == "a"
+
+
+def test_tags_without_an_end_take_no_longer_than_others():
+    """Made-up broken pages of a megabyte."""
+    import time
+
+    start = time.monotonic()
+    n = 150_000
+    assert visible_text("<p>one</p>" + "a <b c " * n).startswith("one\n\na <b c a <b c")
+    assert "end" in visible_text('<a b="x ' * n + ">end")
+    assert visible_text("<" + "a" * n * 7) == "<" + "a" * n * 7
+    assert visible_text('<a title="never closed>text</a> <i>more</i>') == "text more"
+    assert visible_text("if a <b then <b>bold</b>") == "if a bold"
+    assert time.monotonic() - start < 20
