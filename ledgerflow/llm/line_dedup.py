@@ -2,13 +2,21 @@
 
 A passage is found by the short runs of lines it consists of: from each of its
 lines on, or up to it, the shortest run with enough words lies within the
-passage.  So each document yields at most two runs a line, and a run that an
-earlier document has too is deleted wherever it stands.  A run in a million
-documents makes a million rows, not a million squared.
+passage.  So each document yields at most two runs a line, and the hash of a
+run leads to the earliest document that has it.  A run in a million documents
+makes a million rows, not a million squared.
+
+Each such pair of documents is aligned by a patience diff.  Its anchors are the
+common runs, which carry their places in both documents, so the earlier text
+itself need not travel to each of its partners.  Runs that continue each other
+in both form a block; the longest series of blocks that stand in the same order
+in both documents is the alignment.  Blocks outside it have moved or are
+repeated.  They are common text too, and go with the others.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -61,20 +69,110 @@ def _runs(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 lines, words = part.column("lines"), part.column("words")
                 doc, first, last, hashed = shortest_runs(lines.flatten().to_numpy(), words.flatten().to_numpy(),
                                                          lines.value_lengths().to_numpy(), least_words)
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(doc)), pa.array(first, pa.int32()),
-                                                  pa.array(last, pa.int32()), pa.array(hashed)], ["id", "first", "last", "run"])
+                doc = pa.array(doc)
+                yield pa.RecordBatch.from_arrays([part.column("id").take(doc), part.column("version").take(doc), pa.array(first, pa.int32()),
+                                                  pa.array(last, pa.int32()), pa.array(hashed)], ["id", "version", "first", "last", "run"])
     return run
 
 
-def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, whether its lines are in one of the runs, up to the last that is."""
+def longest_rising(values: np.ndarray) -> np.ndarray:
+    """Where a longest strictly rising subsequence of ``values`` stands, by patience sorting."""
+    tops, piles, below = [], [], []
+    for i, value in enumerate(values.tolist()):
+        pile = bisect_left(tops, value)
+        below.append(piles[pile - 1] if pile else -1)
+        tops[pile:pile + 1], piles[pile:pile + 1] = [value], [i]
+    chain = piles[-1:]
+    while chain and below[chain[-1]] >= 0:
+        chain.append(below[chain[-1]])
+    return np.array(chain[::-1], dtype=np.int64)
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """True on each row that differs from the one before it, and on the first."""
+    fresh = np.ones(len(columns[0]), dtype=bool)
+    fresh[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return fresh
+
+
+def align(pair: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Common blocks of pairs of documents: pair, first and last line, line in the earlier document, and whether in order.
+
+    Each run reaches from ``first`` to ``last`` in the later document of its
+    ``pair`` and begins at line ``at`` of the earlier one.  Blocks come by pair and first line.
+    """
+    order = np.lexsort((first, first - at, pair))
+    pair, first, last, at = pair[order], first[order], last[order], at[order]
+    line = np.cumsum(_changes(pair, first - at)) * (last.max(initial=0) + 2)
+    reach = np.maximum.accumulate(last + line)
+    begins = np.ones(len(first), dtype=bool)
+    begins[1:] = (first + line)[1:] > reach[:-1] + 1
+    ends = np.append(begins[1:], True)[:len(begins)]
+    pair, first, last, at = pair[begins], first[begins], (reach - line)[ends], at[begins]
+    order = np.lexsort((at, first, pair))
+    pair, first, last, at = pair[order], first[order], last[order], at[order]
+
+    in_order = np.ones(len(pair), dtype=bool)
+    starts = np.flatnonzero(_changes(pair)) if len(pair) else np.empty(0, np.int64)
+    falls = ~_changes(pair) & (at <= np.roll(at, 1)) if len(pair) else in_order
+    for k in np.unique(np.searchsorted(starts, np.flatnonzero(falls), "right") - 1):
+        whole = slice(starts[k], starts[k + 1] if k + 1 < len(starts) else len(pair))
+        in_order[whole] = False
+        in_order[starts[k] + longest_rising(at[whole])] = True
+    return pair, first, last, at, in_order
+
+
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, the blocks it shares with earlier ones, and whether its lines are in one, up to the last that is."""
     for batch in batches:
-        marks = []
-        for runs in batch.column("runs"):
-            first, last = (runs.values.field(c).to_numpy() for c in ("first", "last"))
-            edges = np.bincount(first, minlength=last.max() + 2) - np.bincount(last + 1)
-            marks.append(np.cumsum(edges)[:-1] > 0)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(marks, pa.list_(pa.bool_()))], ["id", "gone"])
+        if not batch.num_rows:
+            continue
+        runs = batch.column("runs")
+        first, last, at, earlier, version = (runs.flatten().field(c).to_numpy().astype(np.int64) for c in range(5))
+        doc = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+        order = np.lexsort((version, earlier, doc))
+        pair = np.empty(len(doc), dtype=np.int64)
+        pair[order] = np.cumsum(_changes(doc[order], earlier[order], version[order])) - 1
+        of_pair = np.empty((2, pair.max() + 1), dtype=np.int64)
+        of_pair[:, pair] = doc, earlier
+        pair, first, last, at, in_order = align(pair, first, last, at)
+        doc, earlier = of_pair[:, pair]
+
+        edges = np.append(np.flatnonzero(_changes(doc)), len(doc)).astype(np.int32)
+        lines = np.concatenate([[0], np.cumsum(np.maximum.reduceat(last, edges[:-1]) + 1)])
+        depth = np.bincount(lines[doc] + first, minlength=lines[-1] + 1) - np.bincount(lines[doc] + last + 1, minlength=lines[-1] + 1)
+        blocks = pa.StructArray.from_arrays([pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(earlier),
+                                             pa.array(at, pa.int32()), pa.array(in_order)], ["first", "last", "earlier", "at", "in_order"])
+        yield pa.RecordBatch.from_arrays([
+            batch.column("id"), batch.column("version"), pa.ListArray.from_arrays(pa.array(edges), blocks),
+            pa.ListArray.from_arrays(pa.array(lines, pa.int32()), pa.array(np.cumsum(depth)[:-1] > 0))],
+            ["id", "version", "passages", "gone"])
+
+
+def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 20) -> DataFrame:
+    """The passages that each document shares with earlier ones: a row for each document that has any.
+
+    Columns: ``id``; ``version``, a hash of the text; ``passages``, with the
+    ``first`` and ``last`` line (from 0), the ``earlier`` document, the line
+    ``at`` which it has the passage, and whether that is ``in_order`` with the
+    others of the pair; ``gone``, whether a line is in any of them, up to the last that is.
+    """
+    lines = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("version"),
+        F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITE_SPACE))).alias("all")).select(
+        "id", "version", F.transform("all", lambda x: F.xxhash64(x)).alias("lines"),
+        F.transform("all", lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+"))).alias("words"))
+    runs = stored(lines.mapInArrow(_runs(least_words), "id long, version long, first int, last int, run long"), "runs")
+    own = F.struct("id", "version")
+    shared = stored(runs.groupBy("run").agg(F.min(F.struct("id", "version", "first")).alias("owner"), F.max(own).alias("latest"),
+                                            F.count(F.lit(1)).alias("n")).where(
+        F.struct("owner.id", "owner.version") < F.col("latest")).drop("latest"), "shared-runs")
+    repeated = lookup(runs, shared, "run", "n").where(F.struct("owner.id", "owner.version") < own)
+    place = F.struct("first", "last", F.col("owner.first").alias("at"), F.col("owner.id").alias("earlier"),
+                     F.col("owner.version").alias("earlier_version"))
+    return repeated.groupBy("id", "version").agg(F.collect_set(place).alias("runs")).mapInArrow(
+        _aligned, "id long, version long, passages array<struct<first int, last int, earlier long, at int, in_order boolean>>, "
+                  "gone array<boolean>")
 
 
 def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 20) -> DataFrame:
@@ -85,25 +183,16 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     their ends, with at least ``least_words`` words.  A copy of an earlier
     document ends up with an empty text; no row is dropped.
 
-    Null and empty texts and rows with a null key stay as they are.  Rows that
-    repeat a key count as one document and are edited alike.  If ``docs`` has a
-    column ``removed_lines``, the new one gets an underscore.
+    Null and empty texts and rows with a null key stay as they are.  Rows with
+    equal key and text count as one document and are edited alike.  Of
+    different texts with one key, the one with the smaller hash is the earlier.
+    If ``docs`` has a column ``removed_lines``, the new one gets an underscore.
     """
     cut = lambda c: F.split(c, "\n")
-    lines = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).cast("long").alias("id"), F.transform(cut(F.col(text)), lambda x: F.btrim(x, F.lit(WHITE_SPACE))).alias("all")).select(
-        "id", F.transform("all", lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform("all", lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+"))).alias("words"))
-    runs = stored(lines.mapInArrow(_runs(least_words), "id long, first int, last int, run long"), "runs")
-    shared = stored(runs.groupBy("run").agg(F.min("id").alias("owner"), F.max("id").alias("latest"),
-                                            F.count(F.lit(1)).alias("n")).where("owner < latest").drop("latest"), "shared-runs")
-    repeated = lookup(runs, shared, "run", "n").where("owner < id")
-    gone = repeated.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs")).mapInArrow(
-        _marked, "id long, gone array<boolean>")
-
+    gone = shared_passages(docs, key, text, least_words).drop("passages")
     removed = free_name(docs, "removed_lines")
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    joined = docs.select(own, F.col(key).cast("long").alias("id")).join(gone, "id", "left")
+    joined = docs.select(own, F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("version")).join(gone, ["id", "version"], "left")
     kept = F.filter(cut(F.col(f"doc.`{text}`")), lambda _, i: ~F.coalesce(F.get("gone", i), F.lit(False)))
     edited = joined.withColumn("kept", F.when(F.col("gone").isNotNull(), kept))
     columns = [F.coalesce(F.array_join("kept", "\n"), F.col("doc.`%s`" % c)).alias(c) if c == text else F.col(f"doc.`{c}`")

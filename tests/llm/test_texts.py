@@ -12,7 +12,7 @@ from ledgerflow.llm.curve_packing import WordTokenizer, hilbert_key, pack_docume
 from ledgerflow.llm.hidden_markov import score_texts
 from ledgerflow.llm.html_layout import extract_text, visible_text
 from ledgerflow.llm.language_crf import fit_languages, identify_languages
-from ledgerflow.llm.line_dedup import remove_shared_passages
+from ledgerflow.llm.line_dedup import remove_shared_passages, shared_passages
 from ledgerflow.llm.ngram_join import similar_texts
 from ledgerflow.llm.temperature_mixing import mix_sources
 
@@ -122,6 +122,22 @@ def test_shared_passages_go_from_the_later_document(spark):
     assert remove_shared_passages(odd.where("false")).count() == 0
 
 
+def test_alignment_tells_moved_passages_from_those_in_order(spark):
+    p, q, r = (text("en", 25, s) for s in (5, 6, 7))
+    docs = spark.createDataFrame([(1, f"{p}\n{q}\nx\n{r}"), (2, f"a\n{r}\nb\n{p}\n{q}\nc\n{r}")], "doc_id long, text string")
+    found = shared_passages(docs).collect()
+    assert [(b.first, b.last, b.earlier, b.at, b.in_order) for b in found[0].passages] == [
+        (1, 1, 1, 3, False), (3, 4, 1, 0, True), (6, 6, 1, 3, True)] and len(found) == 1
+
+
+def test_one_id_with_several_texts(spark):
+    p, q = text("en", 25, 5), text("de", 25, 6)
+    docs = spark.createDataFrame([(1, f"{p}\na"), (2, f"{p}\n{q}"), (2, f"{q}x\nown"), (3, q), (3, q), (4, "b"), (4, "b")],
+                                 "doc_id long, text string")
+    out = sorted((r.doc_id, r.text) for r in remove_shared_passages(docs).collect())
+    assert out == sorted([(1, f"{p}\na"), (2, q), (2, f"{q}x\nown"), (3, ""), (3, ""), (4, "b"), (4, "b")])
+
+
 def test_similar_texts_equal_brute_force(spark):
     random, rows = np.random.default_rng(3), []
     for base in range(12):
