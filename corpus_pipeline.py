@@ -44,13 +44,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
     edited = remove_shared_passages(docs)
     changed = F.col(edited.columns[-1]) > 0
     left = edited.where(~changed | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+    return left.select(docs.columns)
 
 
 @job
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies: five-word sequences, 80% in common."""
-    copies = similar_texts(docs, width=5, percent=80).where("id <> component").select(F.col("id").alias("doc_id"))
+    """Keep the first document of each group of near copies: five-word sequences, 80% in common.
+
+    If several rows have one id, they go only if each of them is a copy of another document.
+    """
+    copies = similar_texts(docs, width=5, percent=80).groupBy(F.col("id").alias("doc_id")).agg(
+        F.every(F.col("id") != F.col("component")).alias("copy")).where("copy")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
