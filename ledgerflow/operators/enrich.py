@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerflow.operators.asof import asof_latest
-from ledgerflow.operators.prefix import DEFAULT_CHUNK
+from ledgerflow.operators.prefix import DEFAULT_CHUNK, Running, running_aggregates
 from ledgerflow.schemas import CUSTOMER_ATTRIBUTES, TRANSACTION_FIELDS
 
 MATCHED, MISSING, REPLAYED = "matched", "missing", "replayed"
@@ -71,6 +71,27 @@ def enrich(transactions: DataFrame, customers: DataFrame, fact_key: Column | Non
     return _rows(looked, "latest", status)
 
 
+def enrich_waiting(transactions: DataFrame, customers: DataFrame, wait_ms: int, most: int,
+                   chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
+    """One row per transaction; a miss waits for its customer's first version.
+
+    It comes out as 'replayed' with that version if it was published at most
+    ``wait_ms`` after the transaction, and if fewer than ``most`` later misses
+    of the customer were waiting by then.  Every other miss is 'missing'.
+    Both inputs need their ``message_time``.
+    """
+    looked = lookup(transactions, customers, chunk=chunk, attributes=[*CUSTOMER_ATTRIBUTES, "message_time"])
+    waits = F.col("latest").isNull() & F.col("first_version").isNotNull()
+    waiting = Running("_nth", "sum", F.when(waits, F.lit(1)).otherwise(F.lit(0)).cast("long"), total="_waiting")
+    keyed = running_aggregates(looked, [waiting], ["customer_id"], chunk=chunk)
+    in_time = F.unix_micros("first_version.message_time") - F.unix_micros("message_time") <= F.lit(wait_ms * 1000)
+    replayed = waits & in_time & (F.col("_waiting") - F.col("_nth") < F.lit(most))
+    every = keyed.unionByName(looked.where(F.col("customer_id").isNull()), allowMissingColumns=True)
+    status = F.when(F.col("latest").isNotNull(), F.lit(MATCHED)).when(replayed, F.lit(REPLAYED)).otherwise(F.lit(MISSING))
+    version = F.when(replayed, F.col("first_version")).otherwise(F.col("latest"))
+    return _rows(every.withColumns({"_status": status, "_version": version}), "_version", F.col("_status"))
+
+
 def enrich_at_time(transactions: DataFrame, history: DataFrame, chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
     """One row per transaction with the customer version valid at its ``event_time``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerflow.functions.columns import account_key, week_window
 from ledgerflow.operators import audit, prefix, ranking, routing, windows
 from ledgerflow.operators.intervals import MONEY, paired_before
+from ledgerflow.operators.periods import active_periods, monthly_statements
 from ledgerflow.plans.inputs import transaction_messages, transactions
 from ledgerflow.schemas import TRANSACTION_FIELDS
 from ledgerflow.session import job
@@ -238,3 +239,16 @@ def weekly_cash_flow(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(of("credits")).alias("credits"), F.count_if(of("debits")).alias("debits"),
         money("credits").alias("credit_amount"), money("debits").alias("debit_amount"))
     return flow.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *flow.columns[1:])
+
+
+@job
+def customer_activity_periods(spark: SparkSession, base_dir: str, silent_days: int = 30) -> DataFrame:
+    """Each customer's active periods, parted by 30 days without a transaction: who is dormant, who came back."""
+    rows = transaction_messages(spark, base_dir).select("seq", "customer_id", "event_time")
+    return active_periods(rows, "customer_id", "event_time", silent_days * 86_400_000)
+
+
+@job
+def monthly_account_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's months with opening and closing balance, money in and money out; redeliveries count once."""
+    return monthly_statements(dedup_transactions(spark, base_dir))

@@ -35,6 +35,20 @@ def buffering_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
                                   keep="last", emit_unmatched=True).select(*ENRICHED_COLUMNS)
 
 
+@job
+def bounded_wait_enrichment(spark: SparkSession, base_dir: str, wait_ms: int = 3_600_000, most: int = 10) -> DataFrame:
+    """Enrichment in which a miss waits up to an hour for its customer, at most ten a customer.
+
+    Each transaction comes out once.  Rows are written by status, so that the
+    missing ones are an output of their own, and read back.
+    """
+    rows = enrich.enrich_waiting(transaction_messages(spark, base_dir, envelope=True),
+                                 customer_messages(spark, base_dir, envelope=True), wait_ms, most)
+    out = new_work_dir(spark, "bounded-wait")
+    rows.write.partitionBy("status").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*ENRICHED_COLUMNS)
+
+
 @job
 def enrich_buffered_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrichment that holds every miss until its key's first version

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,7 +28,8 @@ def _norm_value(v):
         if math.isnan(v):
             return None
         return round(v, 9)
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, datetime.date):
+        v = pd.Timestamp(v)
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
