@@ -3,7 +3,9 @@
 The universe of n-gram hashes is cut into segments.  Two similar sets differ in
 so few n-grams that some segment must be the same in both, or nearly so.  Each
 set therefore leaves signatures of its segments, only sets with a common
-signature are compared, and each comparison is exact.
+signature are compared, and each comparison is exact.  There are a few segments
+more than needed, so that each set can leave out its most common signatures:
+phrases that many texts use don't bring all these texts together.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from ledgerflow.llm.storage import lookup, stored
 from ledgerflow.llm.words import mix, shingle_sets, slices
 
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# One segment to spare for so many changes: more of them cost signatures, fewer let more common phrases through.
+SPARE = 12
 
 
 class Bands:
@@ -43,17 +47,18 @@ class Bands:
 
     @cache
     def plan(self, band: int) -> tuple[np.ndarray, int, bool]:
-        """Upper ends of the segments, how many a set may leave out, and whether near matches count.
+        """Upper ends of the segments, how many signatures a set may leave out, and whether near matches count.
 
         With whole segments, one more than there are changes must agree.  With
         one-deletion neighbourhoods, half as many suffice, but every n-gram
         costs a signature.  Costs are the signatures times the chance that
         common phrases fill a segment.  For whole segments there are some to
-        spare, so that each set can leave out its smallest, most common ones.
+        spare: if two sets must agree in ``spare`` + 1 of them, the rarest of
+        these stays when both leave out their ``spare`` most common ones.
         """
         changes, size = self.most_changes(band), self.lowest[band]
-        spare = -(-changes // 24)
-        whole, near = changes + 1 + 2 * spare, changes // 2 + 1
+        spare = -(-changes // SPARE)
+        whole, near = changes + 1 + spare, changes // 2 + 1
         crowd = lambda segments, less: 1 + 100 * 0.25 ** (size / segments - less)
         deletions = changes > 0 and (size + near) * crowd(near, 1) < whole * crowd(whole, 0)
         segments = near if deletions else whole
@@ -61,23 +66,26 @@ class Bands:
         return ends, 0 if deletions else spare, deletions
 
     def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """Signatures of a sorted set, for its own band and the next one."""
+        """Signatures of a sorted set, for its own band and the next one; the last bit tells the two apart."""
         values = mix(grams + SPREAD)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
         own, found = self.of(len(grams)), []
         for band in (own, own + 1):
-            ends, spare, deletions = self.plan(band)
+            ends, _, deletions = self.plan(band)
             edges = np.concatenate([[0], np.searchsorted(grams, ends, side="right")])
             name = (np.arange(len(ends), dtype=np.uint64) + np.uint64(band << 32)) * SPREAD
             whole = sums[edges[1:]] - sums[edges[:-1]]
             if deletions:
                 segment = np.repeat(np.arange(len(ends)), np.diff(edges))
-                found += [mix(whole ^ name), mix((whole[segment] - values) ^ name[segment])]
-            else:
-                chosen = np.argsort(np.diff(edges), kind="stable")[spare:]
-                found.append(mix(whole[chosen] ^ name[chosen]))
+                whole, name = np.append(whole, whole[segment] - values), np.append(name, name[segment])
+            found.append(mix(whole ^ name) & ~np.uint64(1) | np.uint64(band & 1))
         return np.concatenate(found)
 
+    def spares(self, size: int) -> list[int]:
+        """How many signatures a set may leave out, by their last bit."""
+        own = self.of(size)
+        return [self.plan(band)[1] for band in sorted((own, own + 1), key=lambda b: b & 1)]
+
 
 def _set_id(grams: np.ndarray) -> int:
     return int(mix(mix(grams + SPREAD).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
@@ -107,17 +115,19 @@ def _folded(sketch: bytes) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.int64).reshape(-1, 4), axis=0)
 
 
-def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sets(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
+        bands = Bands(percent)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = [(len(g), _set_id(g), _sketch(g)) if len(g) else (0, None, None)
                         for g in shingle_sets(part.column("text"), width)]
                 n, name, sketch = zip(*rows)
                 folded = pa.array([_folded(x) if x else None for x in sketch], pa.list_(pa.int64()))
+                spares = pa.array([bands.spares(x) if x else None for x in n], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n, pa.int64()), pa.array(name, pa.int64()),
-                                                  pa.array(sketch, pa.binary()), folded],
-                                                 ["id", "n", "set", "sketch", "folded"])
+                                                  pa.array(sketch, pa.binary()), folded, spares],
+                                                 ["id", "n", "set", "sketch", "folded", "spares"])
     return run
 
 
@@ -189,20 +199,28 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     be compared are sent to all executors; more are joined by a shuffle.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = stored(rows.mapInArrow(_sets(width), "id long, n long, set long, sketch binary, folded array<long>"), "sets")
+    sets = stored(rows.mapInArrow(_sets(width, percent), "id long, n long, set long, sketch binary, folded array<long>, "
+                                                         "spares array<long>"), "sets")
     kinds = stored(sets.where("set is not null").groupBy("set").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.min("n").alias("n"),
-        F.min("sketch").alias("sketch"), F.min("folded").alias("folded")), "distinct-sets")
+        F.min("sketch").alias("sketch"), F.min("folded").alias("folded"),
+        F.min("spares").alias("spares")), "distinct-sets")
 
     signed = rows.mapInArrow(_signed(width, percent), "signature long, set long").withColumn(
         "part", F.shiftright("signature", 44))
     order = Window.partitionBy("part").orderBy("signature", "set")
     met = lambda f: (f("signature", 1).over(order) == F.col("signature")) & (f("set", 1).over(order) != F.col("set"))
     shared = signed.withColumn("met", F.coalesce(met(F.lag), F.lit(False)) | F.coalesce(met(F.lead), F.lit(False))).where("met")
-    shared = stored(shared.select("signature", "set").distinct(), "shared-signatures")
-    ties = shared.groupBy("set").agg(F.count(F.lit(1)).alias("ties"))
-    centre = F.max(F.struct("ties", "set"))["set"].alias("centre")
-    shared = stored(shared.join(shared.join(ties, "set").groupBy("signature").agg(centre), "signature"), "centred-signatures")
+    users = F.count(F.lit(1)).over(Window.partitionBy("part", "signature")).alias("users")
+    shared = stored(shared.select("signature", "set", users).distinct(), "shared-signatures")
+    band = F.col("signature").bitwiseAND(F.lit(1)).cast("int")
+    common = F.row_number().over(Window.partitionBy("set", "band").orderBy(F.desc("users"), "signature"))
+    rare = shared.join(kinds.select("set", "spares"), "set").withColumn("band", band).withColumn("common", common).where(
+        F.col("common") > F.col("spares")[F.col("band")])
+    rare = stored(rare.select("signature", "set", F.count(F.lit(1)).over(Window.partitionBy("set")).alias("ties")),
+                  "rare-signatures")
+    centre = rare.groupBy("signature").agg(F.max(F.struct("ties", "set"))["set"].alias("centre"), F.count(F.lit(1)).alias("users"))
+    shared = stored(rare.join(centre.where("users > 1"), "signature").select("signature", "set", "centre"), "centred-signatures")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of sets that are similar enough."""

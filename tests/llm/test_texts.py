@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerflow.llm import chains
+from ledgerflow.llm import chains, ngram_join
 from ledgerflow.llm.curve_packing import WordTokenizer, hilbert_key, pack_documents
 from ledgerflow.llm.hidden_markov import score_texts
 from ledgerflow.llm.html_layout import extract_text, visible_text
 from ledgerflow.llm.language_crf import fit_languages, identify_languages
 from ledgerflow.llm.line_dedup import remove_shared_passages, shared_passages
 from ledgerflow.llm.ngram_join import similar_texts
+from ledgerflow.llm.storage import stored
 from ledgerflow.llm.temperature_mixing import mix_sources
 
 from tests.llm.samples import WORDS, odd_docs, text, words
@@ -161,6 +162,24 @@ def test_similar_texts_equal_brute_force(spark):
         assert {r.id: (r.n_shingles, r.component) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_phrases_of_many_texts_cost_no_comparison_of_each_pair(spark, monkeypatch):
+    compared = []
+
+    def counted(df, purpose):
+        table = stored(df, purpose)
+        if purpose == "candidates":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    common = [" ".join(f"p{i}x{j}" for j in range(6)) for i in range(30)]
+    texts = [" ".join(f"{phrase} " + " ".join(f"d{d}w{i}x{j}" for j in range(20)) for i, phrase in enumerate(common))
+             for d in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (300, texts[7] + " end")], "doc_id long, text string")
+    assert {r.id: r.component for r in similar_texts(docs).collect()} == {i: i for i in range(300)} | {300: 7}
+    assert sum(compared) < 300
+
+
 def test_similar_texts_odd_rows(spark):
     found = similar_texts(odd_docs(spark)).collect()
     assert len(found) == 11 and {r.component for r in found if r.id == 4} == {1} and {r.component for r in found if r.id == 8} == {7}
