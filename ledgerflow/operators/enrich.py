@@ -146,23 +146,33 @@ def pending(transactions: DataFrame, customers: DataFrame, fact_key: Column | No
     return (t.join(ids, t["_key"] == ids["_id"], "left_anti").drop("_key"))
 
 
-def retry(misses: DataFrame, customers: DataFrame) -> DataFrame:
+def retry(misses: DataFrame, customers: DataFrame, many: int = 100_000) -> DataFrame:
     """Missed transactions with the reason and the customer found afterwards.
 
     ``reason`` is the first that applies: ``no_id`` (null or blank),
     ``late_customer`` (the id is in the table now), ``malformed_id`` (it is,
     without spaces around it and in capitals) or ``unknown_customer``.
     ``customers`` has one row per id.
+
+    Each id is looked up once.  The answers for ids with more than ``many``
+    misses, at most one in that many rows, are broadcast, so no task gets all
+    misses of such an id, or all those without one.
     """
     names = ["full_name", "email", "district_id"]
     table = lambda n: customers.select(F.col("customer_id").alias(n), F.struct("customer_id", *names).alias(f"{n}_row"))
     tidy = F.translate(F.trim("customer_id"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    usable = F.trim("customer_id") != ""
-    rows = misses.withColumns({"_exact": F.when(usable, F.col("customer_id")),
-                               "_tidy": F.when(usable & (tidy != F.col("customer_id")), tidy)})
-    rows = rows.join(table("_exact"), "_exact", "left").join(table("_tidy"), "_tidy", "left")
-    found = F.coalesce("_exact_row", "_tidy_row")
-    reason = (F.when(F.col("_exact").isNull(), "no_id").when(F.col("_exact_row").isNotNull(), "late_customer")
+    usable = F.coalesce(F.trim("customer_id") != "", F.lit(False))
+    ids = misses.where(usable).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    ids = ids.withColumns({"_exact": F.col("customer_id"), "_tidy": tidy})
+    ids = ids.join(table("_exact"), "_exact", "left").join(table("_tidy"), "_tidy", "left")
+    reason = (F.when(F.col("_exact_row").isNotNull(), "late_customer")
               .when(F.col("_tidy_row").isNotNull(), "malformed_id").otherwise("unknown_customer"))
-    return rows.select(*misses.columns, reason.alias("reason"), found["customer_id"].alias("found_customer_id"),
-                       *[found[n].alias(n) for n in names])
+    answers = ids.select("customer_id", "_n", reason.alias("reason"), F.coalesce("_exact_row", "_tidy_row").alias("_found"))
+    frequent, others = answers.where(F.col("_n") > many), answers.where(F.col("_n") <= many)
+    rest = misses.where(usable).join(F.broadcast(frequent.select("customer_id")), "customer_id", "left_anti")
+    without_id = misses.where(~usable).withColumns({"reason": F.lit("no_id"),
+                                                    "_found": F.lit(None).cast(answers.schema["_found"].dataType)})
+    rows = misses.join(F.broadcast(frequent), "customer_id").unionByName(rest.join(others, "customer_id")).drop("_n")
+    return rows.unionByName(without_id).select(
+        *misses.columns, "reason", F.col("_found.customer_id").alias("found_customer_id"),
+        *[F.col(f"_found.{n}").alias(n) for n in names])

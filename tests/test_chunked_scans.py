@@ -2,6 +2,7 @@
 chunk width: one message per chunk, a few per chunk, or one chunk."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,25 @@ def test_only_large_keys_are_split(spark, monkeypatch):
     assert chunks.pop("hot") == (10, True) and set(chunks.values()) == {(1, False)}
     got = prefix.running_count(rows, ["k"]).where("k = 'hot'").selectExpr("seq div 2 + 1 as want", "running_count").collect()
     assert len(got) == 500 and all(r.want == r.running_count for r in got)
+
+
+def test_retried_misses_are_spread_over_tasks(spark):
+    """Neither well-formed ids, nor one id with most misses, nor misses without an id end in one task."""
+    customers = spark.createDataFrame([(f"C{i}", "name", "mail", "d") for i in range(0, 300, 2)],
+                                      "customer_id string, full_name string, email string, district_id string")
+    ids = [f"C{i}" for i in range(300)] + ["C0"] * 400 + [None] * 400 + [" c2 "]
+    misses = spark.createDataFrame(list(enumerate(ids)), "seq long, customer_id string").repartition(8)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = enrich.retry(misses, customers, many=100).withColumn("task", F.spark_partition_id()).collect()
+        plain = misses.where("seq < 300")
+        tasks = enrich.retry(plain, customers).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert Counter(r.reason for r in rows) == {"late_customer": 550, "unknown_customer": 150, "no_id": 400, "malformed_id": 1}
+    assert {r.seq: r.found_customer_id for r in rows}[1100] == "C2" and len({r.seq for r in rows}) == 1101
+    assert max(Counter(r.task for r in rows).values()) < 300 and max(r["count"] for r in tasks) < 150
