@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerflow.functions.columns import account_key, week_window
+from ledgerflow.functions.columns import account_key, count_line, week_window
 from ledgerflow.operators import audit, prefix, ranking, routing, windows
 from ledgerflow.operators.intervals import MONEY, paired_before
 from ledgerflow.operators.periods import active_periods, monthly_statements
@@ -74,8 +74,7 @@ def customer_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each transaction, how many its customer has made so far."""
     rows = transaction_messages(spark, base_dir).select("seq", "customer_id")
     counted = prefix.running_count(rows, ["customer_id"])
-    line = F.format_string("Transactions for customer '%s' - %s.", F.col("customer_id"), F.col("running_count"))
-    return counted.select("seq", "customer_id", "running_count", line.alias("line"))
+    return counted.select("seq", "customer_id", "running_count", count_line("customer_id", "running_count").alias("line"))
 
 
 @job
