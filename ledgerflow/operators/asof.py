@@ -25,15 +25,16 @@ _K, _SIDE, _VER = "_k", "_side", "_ver"
 
 def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_key: Column, version: Column,
                 order: str = "seq", latest: str = "latest", first: str = "first_version",
-                last_miss: str = "last_miss", chunk: int | None = DEFAULT_CHUNK, tie: str | None = None) -> DataFrame:
+                later_misses: str = "later_misses", chunk: int | None = DEFAULT_CHUNK, tie: str | None = None) -> DataFrame:
     """Add ``latest``, ``first`` (both of the type of ``version``) and
-    ``last_miss`` to ``facts``.
+    ``later_misses`` to ``facts``.
 
     ``latest`` is ``version`` of the changelog row with ``log_key`` equal to
     ``fact_key`` and the greatest ``order`` below the fact's; ``first`` is
     ``version`` of the key's changelog row with the smallest ``order``, or
-    null if the key has none.  ``last_miss`` is true on the key's last fact
-    before its first version (only for keys that have a version).  A null key
+    null if the key has none.  ``later_misses`` is the number of the key's
+    facts between a fact and that first version: 0 on the last of them, null
+    on facts that have a ``latest`` or whose key has no version.  A null key
     never matches.  Copies of a message (same ``order`` on the same side)
     count once.  On equal ``order`` values the changelog row counts as
     earlier.
@@ -41,7 +42,7 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     If different messages can have equal ``order`` values, as with times,
     ``tie`` names a column of both inputs that tells them apart: of such
     changelog rows the one with the greatest ``tie`` is the latest, and only rows that
-    share it too are copies.  ``last_miss`` then marks every fact of that ``order`` value.
+    share it too are copies.
     """
     ties = [tie] if tie else []
     fact_cols = facts.columns
@@ -56,49 +57,49 @@ def asof_latest(facts: DataFrame, changelog: DataFrame, fact_key: Column, log_ke
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_fact = F.col(_SIDE) == 1
     rows = both.withColumn("_dup", copy_of_previous(inside, order, _SIDE, *ties)).where(~F.col("_dup")).drop("_dup")
+    # Counted before the versions are added, so that the rows this pass holds stay narrow.
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_nth", F.sum(_SIDE).over(upto))
+    first_version = F.min(F.when(~is_fact, F.col("_nth"))).over(whole)
     rows = rows.withColumns({
-        "_in": F.last(_VER, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
+        "_in": F.last(_VER, ignorenulls=True).over(upto),
         "_chunk_last": F.last(_VER, ignorenulls=True).over(whole),
         "_chunk_first": F.first(_VER, ignorenulls=True).over(whole),
         "_facts": F.max(_SIDE).over(whole),
-        "_last_fact": F.max(F.when(is_fact, F.col(order))).over(whole),
+        # Facts of the chunk before any version of the chunk.
+        "_unversioned": F.coalesce(first_version, F.max("_nth").over(whole)),
         "_rn": F.row_number().over(inside),
     })
-    # Last fact of the chunk seen before any version of the chunk.
-    rows = rows.withColumn("_last_fact_unversioned",
-                           F.max(F.when(is_fact & F.col("_in").isNull(), F.col(order))).over(whole))
 
     null_type = log.schema[_VER].dataType
     by_key = Window.partitionBy(_K).orderBy(CHUNK)
     all_chunks = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summary = (rows.where((F.col("_rn") == 1) & F.col(SPLIT))
-               .select(*part, "_facts", "_chunk_first", "_last_fact", "_last_fact_unversioned",
+               .select(*part, "_facts", "_unversioned",
                        F.last("_chunk_last", ignorenulls=True).over(
                            by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
                        F.first("_chunk_first", ignorenulls=True).over(all_chunks).alias("_key_first")))
-    # Chunks without an earlier version run up to the key's first version;
-    # the key's last miss is the latest fact among them that precedes it.
-    candidate = F.when(F.col("_carry").isNull(), F.when(F.col("_chunk_first").isNull(), F.col("_last_fact"))
-                       .otherwise(F.col("_last_fact_unversioned")))
-    carry = (summary.withColumn("_held", F.when(F.col("_key_first").isNotNull(), F.max(candidate).over(all_chunks)))
+    # Chunks without an earlier version run up to the key's first version, so
+    # misses of a chunk are followed by those of the next such chunks.
+    missed = F.when(F.col("_carry").isNull(), F.col("_unversioned"))
+    carry = (summary.withColumn("_follow", F.sum(missed).over(by_key.rowsBetween(1, Window.unboundedFollowing)))
              .where(F.col("_facts") == 1)
-             .select(*part, "_carry", "_key_first", "_held"))
+             .select(*part, "_carry", "_key_first", "_follow"))
 
-    # A key with one chunk takes first version and last miss from that chunk.
-    held = F.when(F.col(SPLIT), F.col("_held")).when(F.col("_chunk_first").isNotNull(), F.col("_last_fact_unversioned"))
+    # A key with one chunk takes its first version from that chunk.
+    current = F.coalesce(F.col("_in"), F.col("_carry"))
+    earliest = F.when(F.col(SPLIT), F.col("_key_first")).otherwise(F.col("_chunk_first"))
+    follow = F.col("_unversioned") - F.col("_nth") + F.coalesce(F.col("_follow"), F.lit(0))
     matched = (rows.where(is_fact).join(carry, part, "left")
-               .select(*[F.col(c) for c in fact_cols],
-                       F.coalesce(F.col("_in"), F.col("_carry")).alias(latest),
-                       F.when(F.col(SPLIT), F.col("_key_first")).otherwise(F.col("_chunk_first")).alias(first),
-                       F.coalesce(F.col(order) == held, F.lit(False)).alias(last_miss)))
-    return matched.unionByName(_unkeyed(f, fact_cols, order, null_type, latest, first, last_miss))
+               .select(*[F.col(c) for c in fact_cols], current.alias(latest), earliest.alias(first),
+                       F.when(current.isNull() & earliest.isNotNull(), follow).alias(later_misses)))
+    return matched.unionByName(_unkeyed(f, fact_cols, null_type, latest, first, later_misses))
 
 
-def _unkeyed(f: DataFrame, fact_cols: list[str], order: str, null_type, latest: str, first: str,
-             last_miss: str) -> DataFrame:
+def _unkeyed(f: DataFrame, fact_cols: list[str], null_type, latest: str, first: str, later_misses: str) -> DataFrame:
     """Facts with a null key: one row per message, never matched."""
     return (f.where(F.col(_K).isNull()).drop(_K).distinct()
             .select(*[F.col(c) for c in fact_cols],
                     F.lit(None).cast(null_type).alias(latest), F.lit(None).cast(null_type).alias(first),
-                    F.lit(False).alias(last_miss)))
+                    F.lit(None).cast("long").alias(later_misses)))
 

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerflow.operators.asof import asof_latest
-from ledgerflow.operators.prefix import DEFAULT_CHUNK, Running, running_aggregates
+from ledgerflow.operators.prefix import DEFAULT_CHUNK
 from ledgerflow.schemas import CUSTOMER_ATTRIBUTES, TRANSACTION_FIELDS
 
 MATCHED, MISSING, REPLAYED = "matched", "missing", "replayed"
@@ -81,15 +81,11 @@ def enrich_waiting(transactions: DataFrame, customers: DataFrame, wait_ms: int,
     Both inputs need their ``message_time``.
     """
     looked = lookup(transactions, customers, chunk=chunk, attributes=[*CUSTOMER_ATTRIBUTES, "message_time"])
-    waits = F.col("latest").isNull() & F.col("first_version").isNotNull()
-    waiting = Running("_nth", "sum", F.when(waits, F.lit(1)).otherwise(F.lit(0)).cast("long"), total="_waiting")
-    keyed = running_aggregates(looked, [waiting], ["customer_id"], chunk=chunk)
     in_time = F.unix_micros("first_version.message_time") - F.unix_micros("message_time") <= F.lit(wait_ms * 1000)
-    replayed = waits & in_time & (F.col("_waiting") - F.col("_nth") < F.lit(most))
-    every = keyed.unionByName(looked.where(F.col("customer_id").isNull()), allowMissingColumns=True)
+    replayed = in_time & (F.col("later_misses") < F.lit(most))
     status = F.when(F.col("latest").isNotNull(), F.lit(MATCHED)).when(replayed, F.lit(REPLAYED)).otherwise(F.lit(MISSING))
     version = F.when(replayed, F.col("first_version")).otherwise(F.col("latest"))
-    return _rows(every.withColumns({"_status": status, "_version": version}), "_version", F.col("_status"))
+    return _rows(looked.withColumns({"_status": status, "_version": version}), "_version", F.col("_status"))
 
 
 def enrich_at_time(transactions: DataFrame, history: DataFrame, chunk: int | None = DEFAULT_CHUNK) -> DataFrame:
@@ -130,7 +126,7 @@ def enrich_buffered(transactions: DataFrame, customers: DataFrame, keep: str = "
     # Every miss of a key precedes its first version, so the misses that
     # will be replayed are those whose key has a version at all ('all'), or
     # only the last of them ('last').
-    replayed = F.col("last_miss") if keep == "last" else F.col("first_version").isNotNull()
+    replayed = F.col("later_misses") == 0 if keep == "last" else F.col("first_version").isNotNull()
     out = F.when(hit, F.array(_emitted("latest", MATCHED))).otherwise(F.filter(F.array(
         F.when(F.lit(emit_unmatched), _emitted(None, MISSING)),
         F.when(replayed, _emitted("first_version", REPLAYED))), lambda r: r.isNotNull()))

@@ -26,7 +26,7 @@ from ledgerflow.functions.columns import chunk_of
 # Target number of rows per chunk: large enough that the per-chunk summary
 # is small next to the data, small enough that one chunk of one key fits a
 # task comfortably.
-ROWS_PER_CHUNK = 1 << 20
+ROWS_PER_CHUNK = 1 << 18
 
 # ``None`` as a chunk width means: split only keys with more than
 # ROWS_PER_CHUNK rows, and a global scan into at least two chunks per core.

@@ -44,9 +44,7 @@ def bounded_wait_enrichment(spark: SparkSession, base_dir: str, wait_ms: int = 3
     """
     rows = enrich.enrich_waiting(transaction_messages(spark, base_dir, envelope=True),
                                  customer_messages(spark, base_dir, envelope=True), wait_ms, most)
-    out = new_work_dir(spark, "bounded-wait")
-    rows.write.partitionBy("status").parquet(out)
-    return spark.read.schema(rows.schema).parquet(out).select(*ENRICHED_COLUMNS)
+    return _written(rows, "bounded-wait", "status").select(*ENRICHED_COLUMNS)
 
 
 @job
@@ -152,9 +150,14 @@ def missing_retry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """``df`` as a new table in the shared folder."""
+    """``df`` as a new table in the shared folder.
+
+    A partitioned write sorts the rows of each task.  They are dealt out by
+    customer first, in parts of bounded size, so a task sorts no more than that.
+    """
     path = new_work_dir(df.sparkSession, name)
-    df.write.partitionBy(*partition_by).parquet(path)
+    rows = df.hint("rebalance", F.col("customer_id")) if partition_by else df
+    rows.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import enrich, prefix, routing, snapshot, windows
-from ledgerflow.plans import inputs
+from ledgerflow.operators import asof, enrich, prefix, routing, snapshot, windows
+from ledgerflow.plans import enrichment, inputs
 from ledgerflow.plans.expected import expected_sql
 from ledgerflow.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_FIELDS, ENRICHED_COLUMNS
 from tests.frames import assert_same, duck
@@ -58,6 +58,30 @@ def test_buffered_enrichment(spark, odd, width):
     assert_same(got, duck(expected_sql("buffering_enrichment"), odd), f"buffered/{width}")
 
 
+@pytest.mark.parametrize("width", WIDTHS)
+def test_bounded_wait(spark, odd, width):
+    got = enrich.enrich_waiting(inputs.transaction_messages(spark, odd, envelope=True),
+                                inputs.customer_messages(spark, odd, envelope=True), 3_600_000, 10, chunk=width)
+    assert_same(got, duck(expected_sql("bounded_wait_enrichment"), odd), f"waiting/{width}")
+
+
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_later_misses_are_counted_across_chunks(spark, width):
+    """25 transactions before the customer's first version, each sent twice, and some after it."""
+    facts = spark.range(40).selectExpr("id * 2 as seq", "'a' as k").unionByName(spark.createDataFrame([(3, "b")], "seq long, k string"))
+    log = spark.createDataFrame([(49, "a"), (61, "a")], "seq long, k string")
+    got = asof.asof_latest(facts.union(facts), log, F.col("k"), F.col("k"), F.struct("seq"), chunk=width).collect()
+    assert {(r.k, r.seq): r.later_misses for r in got} == {("b", 3): None} | {("a", 2 * i): 24 - i if i < 25 else None for i in range(40)}
+    assert len(got) == 41
+
+
+def test_waiting_misses_need_no_shuffle_of_their_own(spark, odd):
+    """Enriched rows are wide; shuffling and sorting them again to count misses takes most of a task's memory."""
+    inputs_of = lambda envelope: [f(spark, odd, envelope) for f in (inputs.transaction_messages, inputs.customer_messages)]
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL")
+    assert shuffles(enrich.enrich_waiting(*inputs_of(True), 3_600_000, 10)) == shuffles(enrich.enrich(*inputs_of(False))) > 0
+
+
 @pytest.mark.parametrize("width", WIDTHS)
 def test_version_history(spark, odd, width):
     history = snapshot.version_history(inputs.customer_messages(spark, odd), CUSTOMER_FIELDS, chunk=width)
@@ -102,3 +126,18 @@ def test_retried_misses_are_spread_over_tasks(spark):
     assert Counter(r.reason for r in rows) == {"late_customer": 550, "unknown_customer": 150, "no_id": 400, "malformed_id": 1}
     assert {r.seq: r.found_customer_id for r in rows}[1100] == "C2" and len({r.seq for r in rows}) == 1101
     assert max(Counter(r.task for r in rows).values()) < 300 and max(r["count"] for r in tasks) < 150
+
+
+def test_partitioned_writes_sort_bounded_parts(spark):
+    """One large task's rows are written by several, so none sorts them all."""
+    rows = spark.range(40_000).selectExpr("id as seq", "concat('C', id % 500) as customer_id", "sha2(string(id), 256) as text",
+                                          "if(id % 9 = 0, 'missing', 'matched') as status").coalesce(1)
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "256k")
+        out = enrichment._written(rows, "bounded-parts", "status")
+    finally:
+        spark.conf.set(name, before)
+    files = out.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 40_000 and max(r["count"] for r in files) < 15_000
