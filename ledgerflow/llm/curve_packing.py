@@ -69,16 +69,20 @@ class WordTokenizer:
         return ids
 
     def _clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # sorted
+        self.entries = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         new = [self._merged(word) for word in words]
         other = [i for i, ids in enumerate(new) if ids is None]
         for i, e in zip(other, self.encoder.encode_batch([words[i].decode() for i in other], add_special_tokens=False)):
             new[i] = e.ids
-        self.known.update(zip(hashes, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.known = np.insert(self.known, at, hashes[order])
+        self.entries = np.insert(self.entries, at, order + len(self.ends) - 1)
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in new], dtype=np.int64)])
 
@@ -94,14 +98,13 @@ class WordTokenizer:
             self._clear()
         first = np.zeros(len(distinct), np.int64)
         first[codes[::-1]] = np.arange(len(codes))[::-1]
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        new = np.flatnonzero(np.searchsorted(self.known, distinct) == np.searchsorted(self.known, distinct, "right"))
+        if len(new):
             data = words.data.tobytes()
             at = first[new]
-            self._learn([keys[i] for i in new], [data[a:b] for a, b in zip(
+            self._learn(distinct[new], [data[a:b] for a, b in zip(
                 words.starts[at].tolist(), words.ends[at].tolist())])
-        entry = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[codes]
+        entry = self.entries[np.searchsorted(self.known, distinct)][codes]
         sizes = self.ends[entry + 1] - self.ends[entry]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(self.ends[entry] - total[:-1], sizes)]

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+HASHED_BYTES = 1 << 16
 _rng = np.random.default_rng(20_240_229)
 _BYTE = _rng.integers(0, 2**64, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
@@ -49,6 +50,31 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """``base`` to the power of 0 to n, modulo 2^64."""
+    factors = np.full(n + 1, base)
+    factors[0] = 1
+    return np.cumprod(factors, out=factors)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word, wherever it stands.
+
+    The running sums need many times the room of their text, so they are made for about HASHED_BYTES at a time.
+    """
+    hashes = np.zeros(len(starts), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), HASHED_BYTES)), len(starts)))
+    longest = int((ends[cuts[1:] - 1] - starts[cuts[:-1]]).max(initial=0))
+    powers, back = _powers(_BASE, longest), _powers(_INVERSE, longest)
+    for i, j in zip(cuts, cuts[1:]):
+        part = data[starts[i]: ends[j - 1]]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE[part] * powers[:len(part)], out=total[1:])
+        first = starts[i:j] - starts[i]
+        hashes[i:j] = (total[ends[i:j] - starts[i]] - total[first]) * back[first]
+    return mix(hashes)
+
+
 class Words:
     """The words of some texts: ``starts`` and ``ends`` in ``data``, ``counts`` per text, ``hashes``."""
 
@@ -64,15 +90,7 @@ class Words:
         last[cut - 1] = inside[1:-1][cut - 1]
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         self.counts = np.diff(np.searchsorted(self.starts, edges))
-        powers = np.full(n + 1, _BASE)
-        powers[0] = 1
-        np.cumprod(powers, out=powers)
-        total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE[self.data] * powers[:n], out=total[1:])
-        back = np.full(n + 1, _INVERSE)
-        back[0] = 1
-        np.cumprod(back, out=back)
-        self.hashes = mix((total[self.ends] - total[self.starts]) * back[self.starts])
+        self.hashes = _word_hashes(self.data, self.starts, self.ends)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
